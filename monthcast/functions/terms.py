@@ -49,7 +49,10 @@ def scaled_time(d: Column, start: Column | str, end: Column | str) -> Column:
 def piecewise_trend(t: Column, m="m", k="k", delta="delta", changepoints="changepoints") -> Column:
     """``g(t)``: linear trend with slope changes at the changepoints."""
     bends = F.aggregate(
-        F.zip_with(_col(delta), _col(changepoints), lambda dl, s: dl * F.greatest(t - s, F.lit(0.0))),
+        F.zip_with(
+            _col(delta), _col(changepoints),
+            lambda dl, s: F.coalesce(dl * F.greatest(t - s, F.lit(0.0)), F.lit(0.0)),
+        ),
         F.lit(0.0),
         lambda acc, x: acc + x,
     )
@@ -57,15 +60,19 @@ def piecewise_trend(t: Column, m="m", k="k", delta="delta", changepoints="change
 
 
 def yearly_effect(d: Column, beta="beta_season", period="period", order="fourier_order") -> Column:
-    """Fourier seasonality as a fraction of trend."""
+    """Fourier seasonality as a fraction of trend.
+
+    A term that cannot be evaluated (missing coefficient or period) counts
+    0, as a SQL sum skips nulls.
+    """
     beta_c, p, n = _col(beta), _col(period), _col(order)
 
     def term(acc, i):
         angle = TWO_PI * i * d / p
         return (
             acc
-            + F.try_element_at(beta_c, 2 * i - 1) * F.sin(angle)
-            + F.try_element_at(beta_c, 2 * i) * F.cos(angle)
+            + F.coalesce(F.try_element_at(beta_c, 2 * i - 1) * F.sin(angle), F.lit(0.0))
+            + F.coalesce(F.try_element_at(beta_c, 2 * i) * F.cos(angle), F.lit(0.0))
         )
 
     total = F.aggregate(F.sequence(F.lit(1), n), F.lit(0.0), term)
