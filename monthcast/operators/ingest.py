@@ -342,3 +342,20 @@ def parsed_amounts(lines: DataFrame) -> DataFrame:
         parse_amount("sales").alias("parsed"),
         amount_or_zero("sales").alias("sales"),
     )
+
+
+def clean_csv_records(raw: DataFrame) -> DataFrame:
+    """Clean load of raw CSV records that still carry their header names.
+
+    Stops unless ``Order Date`` and ``Sales`` are columns (exact names),
+    normalizes every name, types ``order_date`` and drops records without a
+    usable date, and types ``sales`` with unusable amounts as 0. Other
+    columns pass through as text.
+    """
+    named = normalize_columns(require_columns(raw))
+    ts = parse_order_date("order_date")
+    return (
+        named.withColumn("order_date", ts)
+        .where(F.col("order_date").isNotNull())
+        .withColumn("sales", amount_or_zero("sales"))
+    )

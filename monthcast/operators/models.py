@@ -6,17 +6,18 @@ explodes into its own monthly calendar and evaluates the model terms as column
 expressions (:mod:`monthcast.functions.terms`), so the work is spread over
 models and stays in the JVM.
 
-Prediction intervals past the training end are simulated. The model rows are
-first hash-partitioned by series; draws and months are then generated inside
-each partition, and the window and aggregation that follow are keyed by the
-same series columns, so the draws never cross the network.
+Prediction intervals past the training end are the exact quantiles of the
+simulated trend-change law, computed per model by numerical inversion of its
+characteristic function; nothing is multiplied by a number of draws.
 """
 
 from __future__ import annotations
 
 import sys
+import math
 from statistics import NormalDist
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark import cloudpickle
@@ -27,7 +28,6 @@ from pyspark.sql.types import DoubleType
 from monthcast.functions.calendar import calendar_parts, epoch_days, month_seq, months_between_starts
 from monthcast.functions.parsing import series_key
 from monthcast.functions.terms import (
-    hash_uniform,
     piecewise_trend,
     regressor_effect,
     scaled_time,
@@ -134,47 +134,107 @@ def normal_quantile(p: pd.Series) -> pd.Series:
     return p.map(lambda v: dist.inv_cdf(v) if v is not None and 0 < v < 1 else None)
 
 
-def _laplace(u: Column, scale: Column) -> Column:
-    centred = u - 0.5
-    return -scale * F.signum(centred) * F.log(1 - 2 * F.abs(centred))
+def symmetric_quantile(weights: np.ndarray, probs: np.ndarray, scale: float, sigma: float,
+                       level: float) -> float:
+    """Half-width q with P(|X| <= q) = level, for X = sum_i w_i c_i + sigma Z.
 
-
-def _std_normal(u1: Column, u2: Column) -> Column:
-    return F.sqrt(-2 * F.log(u1)) * F.cos(2 * 3.141592653589793 * u2)
-
-
-def _quantile_of_sorted(arr: Column, q: Column) -> Column:
-    """Linear-interpolated quantile ``q`` of a sorted, non-empty array."""
-    n = F.size(arr)
-    pos = q * (n - 1)
-    lo = F.floor(pos).cast("int")
-    hi = F.ceil(pos).cast("int")
-    a = F.element_at(arr, lo + 1)
-    b = F.element_at(arr, hi + 1)
-    return a + (pos - lo) * (b - a)
+    Each c_i is 0 with probability 1 - p_i and Laplace(0, scale) otherwise;
+    Z is standard normal; all are independent, so X is symmetric and its
+    characteristic function is the product
+    exp(-sigma^2 s^2 / 2) prod_i (1 - p_i + p_i / (1 + scale^2 w_i^2 s^2)).
+    The distribution function comes from the Gil-Pelaez inversion integral
+    (Simpson's rule on a grid fine enough for the oscillation at q), and
+    Newton steps inside a bisection bracket solve F(q) = (1 + level) / 2.
+    """
+    z = NormalDist().inv_cdf((1.0 + level) / 2.0)
+    keep = (probs > 0) & (np.abs(weights) > 0)
+    w, p = np.abs(weights[keep]), probs[keep]
+    if scale <= 0 or len(w) == 0:
+        return z * sigma
+    var = sigma**2 + float(np.sum(p * 2.0 * scale**2 * w**2))
+    sd = math.sqrt(var)
+    sig = max(sigma, 1e-6 * sd)
+    q_max = 12.0 * sd
+    s_max = 9.0 / sig
+    step = 2.0 * math.pi / (32.0 * q_max)
+    n = int(min(max(math.ceil(s_max / step), 2000), 400_000))
+    n += n % 2
+    s = np.linspace(0.0, s_max, n + 1)
+    log_phi = -0.5 * (sig * s) ** 2
+    for wi, pi in zip(w, p):
+        log_phi += np.log1p(-pi + pi / (1.0 + (scale * wi * s) ** 2))
+    coef = np.ones(n + 1)
+    coef[1:-1:2], coef[2:-1:2] = 4.0, 2.0
+    kernel = np.exp(log_phi) * coef * (s_max / n) / 3.0 / math.pi
+    target = (1.0 + level) / 2.0
+
+    def cdf(q):
+        return 0.5 + float(np.sum(kernel * q * np.sinc(s * q / math.pi)))
+
+    def pdf(q):
+        return float(np.sum(kernel * np.cos(s * q)))
+
+    lo, hi = 0.0, q_max
+    q = min(max(z * sd, 1e-12), q_max)
+    for _ in range(100):
+        fq = cdf(q) - target
+        if abs(fq) < 1e-12:
+            break
+        if fq > 0:
+            hi = q
+        else:
+            lo = q
+        dens = pdf(q)
+        nxt = q - fq / dens if dens > 0 else (lo + hi) / 2.0
+        if not (lo < nxt < hi):
+            nxt = (lo + hi) / 2.0
+        if abs(nxt - q) <= 1e-12 * max(1.0, q):
+            q = nxt
+            break
+        q = nxt
+    return q
+
+
+HALF_WIDTH_SCHEMA = "ds date, half_width double"
+
+
+def _future_half_widths(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Exact interval half-widths of one model's months after its training end."""
+    pdf = pdf.sort_values("ds")
+    t = pdf["t"].to_numpy(float)
+    t_prev = np.concatenate([[1.0], t[:-1]])
+    first = pdf.iloc[0]
+    probs = np.minimum(1.0, float(first["_n_cp"]) * (t - t_prev))
+    out = []
+    for j in range(len(t)):
+        weights = float(first["y_scale"]) * float(pdf["_factor"].iloc[j]) * (t[j] - t[: j + 1])
+        out.append(
+            symmetric_quantile(
+                weights, probs[: j + 1], float(first["_jump_scale"]),
+                float(first["y_scale"]) * float(first["sigma"]), float(first["interval_width"]),
+            )
+        )
+    return pd.DataFrame({"ds": pdf["ds"].to_numpy(), "half_width": out})
 
 
 def prediction_intervals(
     models: DataFrame,
     periods: int = 24,
-    draws: int = 2000,
-    seed: int = 0,
     keys=SERIES,
-    partitions: int | None = None,
 ) -> DataFrame:
     """Scores with ``yhat_lower`` and ``yhat_upper`` at each model's width.
 
     Up to the training end the predictive law is Normal(yhat, (sigma
-    y_scale)^2), so the bounds are exact. After it, ``draws`` paths each add a
-    slope change with probability ``min(1, S dt)`` per month, of size
-    Laplace(0, mean |delta|), accumulate them into the trend, apply the
-    seasonal and regressor factor and add the observation noise; bounds are
-    the empirical quantiles. Random numbers come from hashes of
-    (seed, series, draw, month), so results do not depend on partitioning.
+    y_scale)^2), so the bounds are ``yhat -/+ z sigma y_scale``. After it,
+    each future month adds a slope change with probability ``min(1, S dt)``
+    (S changepoints, dt the month's step in t) of size Laplace(0, mean
+    |delta|); the changes accumulate into the trend, which is multiplied by
+    (1 + yearly + reg_effect), and the observation noise is added. The bounds
+    are the exact quantiles of that law (see :func:`symmetric_quantile`),
+    computed per model in one grouped pass over its future months; no paths
+    are materialized, so the cost does not grow with a number of draws.
     """
     ok = models.where(F.col("status") == "ok")
-    spark = models.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ok = ok.withColumn("_z", normal_quantile((1 + F.col("interval_width")) / 2))
     scored = score(future_frame(ok, periods, keys))
     noise = F.col("_z") * F.col("sigma") * F.col("y_scale")
@@ -184,75 +244,37 @@ def prediction_intervals(
             "yhat_upper": F.when(~F.col("is_future"), F.col("yhat") + noise),
         }
     )
-
-    # Simulated trend changes for months after the training end. The terms
-    # that do not depend on the draw are computed once per model and month,
-    # then each row is expanded into its draws.
-    months = ok.repartition(n, *keys).withColumn(
-        "ds",
-        F.explode(
-            month_seq(F.add_months(F.col("train_end"), 1), F.add_months(F.col("train_end"), periods))
-        ),
-    )
-    d = epoch_days("ds")
-    t = scaled_time(d, "train_start", "train_end")
-    t_prev = scaled_time(epoch_days(F.add_months(F.col("ds"), -1)), "train_start", "train_end")
     n_cp = F.coalesce(F.size("changepoints"), F.lit(0)).cast("double")
     mean_abs_delta = F.when(
         F.coalesce(F.size("delta"), F.lit(0)) > 0,
-        F.aggregate("delta", F.lit(0.0), lambda acc, x: acc + F.abs(x)) / F.size("delta"),
+        F.aggregate("delta", F.lit(0.0), lambda acc, x: acc + F.coalesce(F.abs(x), F.lit(0.0)))
+        / F.size("delta"),
     ).otherwise(F.lit(0.0))
-    regs = {name: f(F.col("ds")) for name, f in (("year", F.year), ("month", F.month), ("quarter", F.quarter))}
-    months = months.withColumn("t", t).select(
+    future = scored.where("is_future").select(
         *keys, "ds", "t", "y_scale", "sigma", "interval_width",
-        piecewise_trend(F.col("t")).alias("_g"),
-        (1 + yearly_effect(d) + regressor_effect(regs)).alias("_factor"),
-        F.least(F.lit(1.0), n_cp * (F.col("t") - t_prev)).alias("_jump_p"),
-        mean_abs_delta.alias("_jump_scale"),
-    )
-    sim = months.withColumn("_draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
-    salt = [F.lit(seed), *[F.col(k) for k in keys], F.col("_draw"), epoch_days("ds")]
-    u_jump, u_size = hash_uniform(*salt, F.lit(1)), hash_uniform(*salt, F.lit(2))
-    u_n1, u_n2 = hash_uniform(*salt, F.lit(3)), hash_uniform(*salt, F.lit(4))
-    sim = sim.withColumns(
-        {
-            "_change": F.when(u_jump < F.col("_jump_p"), _laplace(u_size, F.col("_jump_scale")))
-            .otherwise(0.0),
-            "_noise": _std_normal(u_n1, u_n2),
-        }
-    )
-    path = Window.partitionBy(*keys, "_draw").orderBy("ds").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    sim = sim.withColumns(
-        {
-            "_c": F.sum("_change").over(path),
-            "_ct": F.sum(F.col("_change") * F.col("t")).over(path),
-        }
-    )
-    offset = F.col("t") * F.col("_c") - F.col("_ct")
-    y_draw = F.col("y_scale") * (
-        (F.col("_g") + offset) * F.col("_factor") + F.col("sigma") * F.col("_noise")
-    )
-    sim = sim.withColumn("_y", y_draw)
-    width = F.first("interval_width")
-    bounds = sim.groupBy(*keys, "ds").agg(
-        F.array_sort(F.collect_list("_y")).alias("_sorted"), width.alias("_w")
+        (1 + F.col("yearly") + F.col("reg_effect")).alias("_factor"),
+        n_cp.alias("_n_cp"), mean_abs_delta.alias("_jump_scale"),
     )
-    bounds = bounds.select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys],
-        F.col("ds").alias("_ds"),
-        _quantile_of_sorted(F.col("_sorted"), (1 - F.col("_w")) / 2).alias("_lo"),
-        _quantile_of_sorted(F.col("_sorted"), (1 + F.col("_w")) / 2).alias("_hi"),
+    key_types = {f.name: f.dataType.simpleString() for f in future.schema.fields if f.name in keys}
+    schema = ", ".join([f"{k} {key_types[k]}" for k in keys] + [HALF_WIDTH_SCHEMA])
+
+    def per_model(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = _future_half_widths(pdf)
+        for k in keys:
+            out[k] = pdf[k].iloc[0]
+        return out[[*keys, "ds", "half_width"]]
+
+    widths = future.groupBy(*keys).applyInPandas(per_model, schema).select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("ds").alias("_ds"), "half_width"
     )
-    cond = [past[k].eqNullSafe(bounds[f"_k_{k}"]) for k in keys] + [past["ds"] == bounds["_ds"]]
-    joined = past.join(bounds, cond, "left")
+    cond = [past[k].eqNullSafe(widths[f"_k_{k}"]) for k in keys] + [past["ds"] == widths["_ds"]]
+    joined = past.join(widths, cond, "left")
     return joined.withColumns(
         {
-            "yhat_lower": F.coalesce(F.col("yhat_lower"), F.col("_lo")),
-            "yhat_upper": F.coalesce(F.col("yhat_upper"), F.col("_hi")),
+            "yhat_lower": F.coalesce(F.col("yhat_lower"), F.col("yhat") - F.col("half_width")),
+            "yhat_upper": F.coalesce(F.col("yhat_upper"), F.col("yhat") + F.col("half_width")),
         }
-    ).drop(*[f"_k_{k}" for k in keys], "_ds", "_lo", "_hi", "_z")
+    ).drop(*[f"_k_{k}" for k in keys], "_ds", "half_width", "_z")
 
 
 def actual_key(level: Column, value: Column) -> Column:

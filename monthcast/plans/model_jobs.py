@@ -74,9 +74,9 @@ def score_stored_models(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(*SERIES, "model_id", "ds", "t", "trend", "yearly", "reg_effect", "yhat")
 
 
-def prediction_intervals(spark: SparkSession, folder: str, draws: int = 2000) -> DataFrame:
+def prediction_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Lower and upper bounds of each current model for every scored month."""
-    out = mops.prediction_intervals(_current(spark, folder), PUBLISH_PERIODS, draws=draws)
+    out = mops.prediction_intervals(_current(spark, folder), PUBLISH_PERIODS)
     return out.select(*SERIES, "ds", "yhat", "yhat_lower", "yhat_upper")
 
 
@@ -113,10 +113,10 @@ def _write_report(spark: SparkSession, folder: str, report: DataFrame, name: str
     return spark.read.parquet(target)
 
 
-def publish_forecast(spark: SparkSession, folder: str, draws: int = 2000) -> DataFrame:
+def publish_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the total series' report table from its current stored model."""
     model = _current(spark, folder).where(F.col("series_level") == "total")
-    forecast = mops.prediction_intervals(model, PUBLISH_PERIODS, draws=draws)
+    forecast = mops.prediction_intervals(model, PUBLISH_PERIODS)
     actuals = series_jobs.monthly_sales_total(spark, folder).select(
         F.lit("total").alias("series_level"), F.lit(None).cast("string").alias("series_value"), "ds", "y"
     )
@@ -124,10 +124,10 @@ def publish_forecast(spark: SparkSession, folder: str, draws: int = 2000) -> Dat
     return _write_report(spark, folder, report, "published_report_total")
 
 
-def publish_forecast_all_series(spark: SparkSession, folder: str, draws: int = 2000) -> DataFrame:
+def publish_forecast_all_series(spark: SparkSession, folder: str) -> DataFrame:
     """Publish one report group per current stored model, all in one job."""
     models = _current(spark, folder)
-    forecast = mops.prediction_intervals(models, PUBLISH_PERIODS, draws=draws)
+    forecast = mops.prediction_intervals(models, PUBLISH_PERIODS)
     actuals = mops.model_actuals(models, _level_actuals(spark, folder))
     report = mops.publish(forecast, actuals)
     return _write_report(spark, folder, report, "published_report")
@@ -280,8 +280,7 @@ def train_and_evaluate_by_customer(spark: SparkSession, folder: str) -> DataFram
     return evaluate(series, ["customer_id"], "customer", spark, folder)
 
 
-def refit_and_publish_by_sub_category(spark: SparkSession, folder: str,
-                                      draws: int = 2000) -> DataFrame:
+def refit_and_publish_by_sub_category(spark: SparkSession, folder: str) -> DataFrame:
     """Fit fresh sub-category models and publish each series' report."""
     feats = _sub_category_features(spark, folder).select(
         "sub_category", F.col("order_date").alias("ds"), F.col("total_monthly_sales").alias("y"),
@@ -289,7 +288,7 @@ def refit_and_publish_by_sub_category(spark: SparkSession, folder: str,
     )
     fits = fitting.fit_models(feats, ["sub_category"])
     stored = _save_models(spark, folder, fits, ["sub_category"], "sub_category")
-    forecast = mops.prediction_intervals(stored, PUBLISH_PERIODS, draws=draws)
+    forecast = mops.prediction_intervals(stored, PUBLISH_PERIODS)
     actuals = series_jobs.monthly_sales_by_sub_category(spark, folder).select(
         F.lit("sub_category").alias("series_level"), F.col("sub_category").alias("series_value"),
         "ds", "y",
