@@ -10,29 +10,20 @@ exactly-once across stops and restarts:
   its own earlier partial output instead of adding to it.
 
 Records are never dropped for lateness: the clean load is stateless, and the
-monthly totals keep one state entry per ``row_id`` with no watermark.
+monthly totals keep one state entry per ``row_id`` with no watermark. Both
+run entirely in the JVM.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from monthcast.functions.calendar import month_start
 from monthcast.functions.parsing import amount_or_zero, parse_order_date
 from monthcast.operators import ingest as ops
 from monthcast.sources.landed import ORDER_LINES_SCHEMA
 
-# Python workers receive this module's functions by value, so the stateful
-# step runs even where the package is not installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 BATCH_COLUMN = "batch_id"
 
 
@@ -84,58 +75,57 @@ def start_ingest(records: DataFrame, files: DataFrame, clean_path: str, quaranti
 
 # ------------------------------------------------------------ monthly totals
 
-STATE_SCHEMA = "loaded_at timestamp_ntz, source_file string, ds date, sales double, usable boolean"
-DELTA_SCHEMA = "ds date, dy double, dn long"
-
 
-def _newer(a, b) -> bool:
-    """True when version ``a`` (loaded_at, source_file) is newer than ``b``."""
-    if b is None:
-        return True
-    return (a[0], a[1]) > (b[0], b[1])
+def version_sets(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Streaming aggregation: every version landed so far of each row_id.
 
-
-def _track_current_version(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    """Per row_id: keep the current version and emit its change to the totals.
-
-    The current version is the one with the latest ``loaded_at`` (ties: the
-    greater ``source_file``), so the outcome does not depend on arrival order.
-    When it changes, the old version's amount leaves its month and the new
-    one's enters; an unusable date counts in no month.
+    A version is (loaded_at, source_file, month, amount, usable) plus the
+    time of the micro-batch that brought it (``current_timestamp()`` is fixed
+    per micro-batch and kept on replay). The sets live in Spark's state store
+    with no watermark, so a record may land any time later; a row_id has only
+    a handful of versions (copies and corrections).
     """
-    old = tuple(state.get) if state.exists else None
-    best = old
-    for pdf in batches:
-        for rec in pdf.itertuples(index=False):
-            cand = (rec.loaded_at, rec.source_file, rec.ds, float(rec.sales), bool(rec.usable))
-            if _newer(cand, best):
-                best = cand
-    if best is old:
-        return
-    state.update(best)
-    out = []
-    if old is not None and old[4]:
-        out.append((old[2], -old[3], -1))
-    if best[4]:
-        out.append((best[2], best[3], 1))
-    if out:
-        yield pd.DataFrame(out, columns=["ds", "dy", "dn"])
-
-
-def monthly_deltas(records: DataFrame, files: DataFrame) -> DataFrame:
-    """Streaming changes to monthly totals caused by newly landed records."""
     accepted = ops.accepted_files(files)
-    typed = records.join(accepted, records["source_file"] == accepted["file_name"], "left_semi")
+    kept = records.join(accepted, records["source_file"] == accepted["file_name"], "left_semi")
     ts = parse_order_date("order_date")
-    slim = typed.select(
-        "row_id", "loaded_at", "source_file",
+    version = F.struct(
+        F.col("loaded_at").alias("loaded_at"),
+        F.col("source_file").alias("source_file"),
         month_start(ts).alias("ds"),
         amount_or_zero("sales").alias("sales"),
         ts.isNotNull().alias("usable"),
+        F.current_timestamp().alias("arrived"),
+    )
+    tagged = kept.select("row_id", version.alias("version"))
+    return tagged.groupBy("row_id").agg(F.collect_set("version").alias("versions"))
+
+
+def monthly_changes(changed: DataFrame) -> DataFrame:
+    """Changes to monthly totals from the row_ids updated in one micro-batch.
+
+    The batch's versions are those with the latest arrival time; the current
+    version before the batch is the newest (by loaded_at, then source_file)
+    among older arrivals, the current version after it the newest of all.
+    When they differ, the old amount leaves its month and the new one enters.
+    """
+    now = F.array_max(F.transform("versions", lambda v: v["arrived"]))
+    rank = lambda v: F.struct(v["loaded_at"], v["source_file"], v["ds"], v["sales"], v["usable"])
+    ranked = F.transform("versions", rank)
+    earlier = F.transform(F.filter("versions", lambda v: v["arrived"] < now), rank)
+    step = changed.select(F.array_max(ranked).alias("new"), F.array_max(earlier).alias("old"))
+    moved = (
+        F.col("old").isNull()
+        | (F.col("old.loaded_at") != F.col("new.loaded_at"))
+        | (F.col("old.source_file") != F.col("new.source_file"))
+    )
+    step = step.where(moved)
+    leave = step.where(F.col("old.usable")).select(
+        F.col("old.ds").alias("ds"), (-F.col("old.sales")).alias("dy"), F.lit(-1).alias("dn")
     )
-    return slim.groupBy("row_id").applyInPandasWithState(
-        _track_current_version, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    enter = step.where(F.col("new.usable")).select(
+        F.col("new.ds").alias("ds"), F.col("new.sales").alias("dy"), F.lit(1).alias("dn")
     )
+    return leave.unionByName(enter)
 
 
 def start_monthly_totals(records: DataFrame, files: DataFrame, ledger_path: str,
@@ -148,8 +138,8 @@ def start_monthly_totals(records: DataFrame, files: DataFrame, ledger_path: str,
     """
     spark = records.sparkSession
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        per_month = batch.groupBy("ds").agg(
+    def fold(changed: DataFrame, batch_id: int) -> None:
+        per_month = monthly_changes(changed).groupBy("ds").agg(
             F.sum(F.col("dy").cast("decimal(38,12)")).alias("dy"), F.sum("dn").alias("dn")
         )
         _write_batch(per_month, ledger_path, batch_id)
@@ -159,8 +149,12 @@ def start_monthly_totals(records: DataFrame, files: DataFrame, ledger_path: str,
         ).where(F.col("n_lines") > 0)
         _write_batch(totals, totals_path, batch_id)
 
-    deltas = monthly_deltas(records, files)
-    writer = deltas.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
+    sets = version_sets(records, files)
+    writer = (
+        sets.writeStream.outputMode("update")
+        .foreachBatch(fold)
+        .option("checkpointLocation", checkpoint)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
