@@ -178,3 +178,8 @@ def late_line_restatement(
         (F.col("total_after") - F.col("total_before")).alias("change"),
         "lines_before", "lines_after",
     )
+
+
+def monthly_sales_by_market(spark: SparkSession, folder: str) -> DataFrame:
+    """One gap-free monthly series per ship-to market (trimmed, lower-cased)."""
+    return keyed_series(spark, folder, market=series_key("market"))

@@ -193,3 +193,5 @@ FROM a FULL OUTER JOIN b USING (ds)
 WHERE abs(coalesce(a.total, 0.0) - coalesce(b.total, 0.0)) > 1e-6
    OR coalesce(a.lines, 0) <> coalesce(b.lines, 0)
 """
+
+MONTHLY_SALES_BY_MARKET_SQL = monthly_series_sql({"market": key_sql("market")})

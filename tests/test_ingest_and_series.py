@@ -25,6 +25,7 @@ CASES = [
     (series_jobs.monthly_sales_by_sub_category, series_sql.MONTHLY_SALES_BY_SUB_CATEGORY_SQL, ["sub_category", "ds"]),
     (series_jobs.monthly_sales_by_segment_and_sub_category, series_sql.MONTHLY_SALES_BY_SEGMENT_AND_SUB_CATEGORY_SQL, ["segment", "sub_category", "ds"]),
     (series_jobs.monthly_sales_by_customer, series_sql.MONTHLY_SALES_BY_CUSTOMER_SQL, ["customer_id", "ds"]),
+    (series_jobs.monthly_sales_by_market, series_sql.MONTHLY_SALES_BY_MARKET_SQL, ["market", "ds"]),
     (series_jobs.customer_month_gaps, series_sql.CUSTOMER_MONTH_GAPS_SQL, ["customer_id", "ds"]),
     (series_jobs.series_span_by_customer, series_sql.SERIES_SPAN_BY_CUSTOMER_SQL, ["customer_id"]),
     (series_jobs.monthly_sales_vs_prior_year, series_sql.MONTHLY_SALES_VS_PRIOR_YEAR_SQL, ["ds"]),
