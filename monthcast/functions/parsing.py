@@ -27,9 +27,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters counted as surrounding white space.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def trim_ws(c: Column | str) -> Column:
     """Strip surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def series_key(c: Column | str) -> Column:
@@ -58,21 +62,14 @@ def parse_order_date(c: Column | str) -> Column:
     s = trim_ws(c)
     us = s.rlike(US_DATE_PATTERN)
     iso = s.rlike(ISO_DATE_PATTERN)
-    year = (
-        F.when(us, F.regexp_extract(s, US_DATE_PATTERN, 3))
-        .when(iso, F.regexp_extract(s, ISO_DATE_PATTERN, 1))
-        .cast("int")
-    )
-    month = (
-        F.when(us, F.regexp_extract(s, US_DATE_PATTERN, 1))
-        .when(iso, F.regexp_extract(s, ISO_DATE_PATTERN, 2))
-        .cast("int")
-    )
-    day = (
-        F.when(us, F.regexp_extract(s, US_DATE_PATTERN, 2))
-        .when(iso, F.regexp_extract(s, ISO_DATE_PATTERN, 3))
-        .cast("int")
-    )
+    # One split serves both shapes: [M, d, yyyy] or [yyyy, MM, dd].
+    parts = F.split(s, "[/-]", 3)
+    first = F.try_element_at(parts, F.lit(1)).cast("int")
+    second = F.try_element_at(parts, F.lit(2)).cast("int")
+    third = F.try_element_at(parts, F.lit(3)).cast("int")
+    year = F.when(us, third).when(iso, first)
+    month = F.when(us, first).when(iso, second)
+    day = F.when(us, second).when(iso, third)
     valid = (
         (year >= 1)
         & month.between(1, 12)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 def trimmed_sql(col: str) -> str:
     """SQL text: ``col`` without surrounding white space."""
-    return f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    return f"trim({col}, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
 
 
 def order_date_sql(col: str) -> str:

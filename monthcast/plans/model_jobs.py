@@ -204,7 +204,19 @@ def evaluate(series: DataFrame, keys: Sequence[str], level: str, spark: SparkSes
     ``too_short`` status with null metrics.
     """
     keys = list(keys)
-    split = sops.with_calendar(sops.chronological_split(series, keys, 12, HORIZON))
+    # Label every month once (warm-up, train or test) and keep the labelled
+    # series as a table: the fit and the scoring both read it, so the facts
+    # are merged and summed a single time, and the lineage is cut there.
+    pos = sops.positions(series, keys)
+    labelled = sops.with_calendar(pos).withColumn(
+        "split",
+        F.when(F.col("n_fwd") <= 12, F.lit("warmup")).otherwise(sops.split_label(F.col("n_back"), HORIZON)),
+    ).select(*keys, "ds", "y", "year", "month", "quarter", "split")
+    stage = table_path(spark, folder, f"evaluation/{level}")
+    labelled.write.mode("overwrite").parquet(stage)
+    labelled = spark.read.parquet(stage)
+    series = labelled.select(*keys).distinct() if keys else labelled.limit(1).select()
+    split = labelled.where(F.col("split") != "warmup")
     is_train = F.col("split") == "train"
     is_test = ~is_train
     spans = split.groupBy(*keys).agg(
@@ -215,7 +227,7 @@ def evaluate(series: DataFrame, keys: Sequence[str], level: str, spark: SparkSes
         F.max(F.when(is_test, F.col("ds"))).alias("test_end"),
         F.count_if(is_test).cast("int").alias("n_test"),
     )
-    every = series.select(*keys).distinct()
+    every = series
     fits = fitting.fit_models(split.select(*keys, "ds", "y", "year", "month", "quarter", "split"),
                               keys, cfg)
     stored = _save_models(spark, folder, fits, keys, level)

@@ -12,9 +12,11 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -71,20 +73,19 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def replace_table(df: DataFrame, path: str, expected: int | None = None) -> WriteResult:
+def replace_table(df: DataFrame, path: str) -> WriteResult:
     """Replace the table at ``path`` with ``df`` and count what landed.
 
-    ``expected`` is the number of rows the job produced (for example from an
-    :class:`~pyspark.sql.Observation` taken during the write); when omitted it
-    is counted from ``df`` before writing. The written table is counted from
-    its Parquet footers, so the check costs no scan of the data.
+    The rows produced are counted by an observation taken while the table is
+    written, so the data is computed once; the written table is counted from
+    its Parquet metadata, so the check costs no scan of the data.
     """
     spark = df.sparkSession
-    if expected is None:
-        expected = df.count()
-    df.write.mode("overwrite").parquet(path)
+    obs = Observation(f"rows_{uuid.uuid4().hex}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    expected = int(obs.get["rows"])
     actual = spark.read.parquet(path).count()
-    return WriteResult(path, int(expected), int(actual))
+    return WriteResult(path, expected, int(actual))
 
 
 def append_table(df: DataFrame, path: str) -> None:
