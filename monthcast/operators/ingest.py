@@ -297,6 +297,40 @@ def current_facts(lines: DataFrame, files: DataFrame) -> DataFrame:
     return to_clean_columns(latest.where(F.col("order_ts").isNotNull()))
 
 
+def versions_before_and_after(lines: DataFrame, files: DataFrame, cutoff: Column) -> DataFrame:
+    """Each row_id's current version over all records and over those landed
+    before ``cutoff``, from one shuffle on ``row_id``.
+
+    Returns ``row_id, before, after``; each is a struct ``(order_date,
+    sales)`` of the current version (null when that version's date is
+    unusable or, for ``before``, when nothing landed before the cutoff).
+    """
+    semi = lines.join(
+        accepted_files(files), lines["source_file"] == F.col("file_name"), "left_semi"
+    )
+    newest = Window.partitionBy("row_id").orderBy(
+        F.col("loaded_at").desc(), F.col("source_file").desc()
+    )
+    whole = newest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    early = F.col("loaded_at") < cutoff
+    version = F.struct(
+        parse_order_date("order_date").alias("order_date"), amount_or_zero("sales").alias("sales")
+    )
+    # the newest early record's version, wrapped so an unusable date stays distinct
+    # from "no early record"
+    early_version = F.first(F.when(early, F.struct(version.alias("v"))), ignorenulls=True).over(whole)
+    ranked = semi.select(
+        "row_id",
+        version.alias("_v"),
+        early_version.alias("_early"),
+        F.row_number().over(newest).alias("_rank"),
+    ).where("_rank = 1")
+    usable = lambda v: F.when(v["order_date"].isNotNull(), v)
+    return ranked.select(
+        "row_id", usable(F.col("_early.v")).alias("before"), usable(F.col("_v")).alias("after")
+    )
+
+
 def profile_table(df: DataFrame) -> DataFrame:
     """Per column: name, type, non-null count and the table's row count.
 

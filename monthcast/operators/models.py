@@ -322,6 +322,12 @@ def model_actuals(models: DataFrame, actuals: DataFrame, keys=SERIES) -> DataFra
     )
 
 
+def restrict_to_period(forecast: DataFrame, period: DataFrame, keys=SERIES) -> DataFrame:
+    """Forecast rows whose series and month occur in ``period`` (a semi join)."""
+    cond = [forecast[k].eqNullSafe(period[k]) for k in keys] + [forecast["ds"] == period["ds"]]
+    return forecast.join(period, cond, "left_semi")
+
+
 def holdout_metrics(
     models: DataFrame, scored: DataFrame, actuals: DataFrame, horizon: int = 12, keys=SERIES
 ) -> DataFrame:

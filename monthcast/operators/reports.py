@@ -132,8 +132,12 @@ def next_month_forecast(report: DataFrame) -> DataFrame:
     )
 
 
-def yoy_growth_forecast(report: DataFrame) -> DataFrame:
-    """Forecast of the 12 months after L against actuals of the 12 up to L."""
+def yoy_growth_forecast(report: DataFrame, base: str = "actual") -> DataFrame:
+    """Forecast of the 12 months after L against the 12 months up to L.
+
+    ``base`` chooses what the last twelve months are measured by: the actual
+    sales (default) or the forecast of those months.
+    """
     r = _with_last_actual(report).where(F.col("_L").isNotNull())
     L, d = F.col("_L"), F.col("Date")
     ahead = (d > L) & (d <= F.add_months(L, 12))
@@ -141,7 +145,7 @@ def yoy_growth_forecast(report: DataFrame) -> DataFrame:
     out = r.groupBy(*SERIES).agg(
         F.max(L).alias("last_actual"),
         F.sum(F.when(ahead, _f())).alias("next_12"),
-        F.sum(F.when(behind, _a())).alias("last_12"),
+        F.sum(F.when(behind, _a() if base == "actual" else _f())).alias("last_12"),
     )
     growth = F.when(
         F.col("next_12").isNotNull() & F.col("last_12").isNotNull() & (F.col("last_12") != 0),
@@ -194,10 +198,10 @@ def monthly_sales_by_year(report: DataFrame, years=range(2014, 2021)) -> DataFra
     )
 
 
-def month_of_year_share(report: DataFrame) -> DataFrame:
-    """Each calendar month's share of the series' total actual sales."""
+def month_of_year_share(report: DataFrame, measure: str = "Actual_Sales") -> DataFrame:
+    """Each calendar month's share of the series' total of ``measure``."""
     per_month = report.groupBy(*SERIES, F.month("Date").alias("month")).agg(
-        F.sum(_a()).alias("_sum")
+        F.sum(measure).alias("_sum")
     )
     total = F.sum("_sum").over(_series_window())
     return per_month.select(
@@ -209,7 +213,8 @@ def month_of_year_share(report: DataFrame) -> DataFrame:
 
 
 def sales_to_forecast_variance(report: DataFrame) -> DataFrame:
-    """Total actual minus total forecast, and the same over aligned months."""
+    """Total actual minus total forecast per series (future and warm-up months
+    weigh in, as published), and the same over months that have both."""
     both = _a().isNotNull() & _f().isNotNull()
     return report.groupBy(*SERIES).agg(
         (F.coalesce(F.sum(_a()), F.lit(0.0)) - F.coalesce(F.sum(_f()), F.lit(0.0))).alias("variance"),
@@ -218,14 +223,18 @@ def sales_to_forecast_variance(report: DataFrame) -> DataFrame:
     )
 
 
-def monthly_variance(report: DataFrame) -> DataFrame:
-    """Actual, forecast and their difference per month, ranked by the miss."""
+def monthly_variance(report: DataFrame, top: int | None = None) -> DataFrame:
+    """Actual, forecast and their difference per month, ranked by the miss.
+
+    With ``top``, only each series' ``top`` largest misses are kept.
+    """
     rows = report.where(_a().isNotNull() & _f().isNotNull()).withColumn("variance", _a() - _f())
     order = _series_window().orderBy(F.abs("variance").desc(), F.col("Date").asc())
-    return rows.select(
+    ranked = rows.select(
         *SERIES, "Date", _a().alias("actual"), _f().alias("forecast"), "variance",
         F.row_number().over(order).alias("rank"),
     )
+    return ranked if top is None else ranked.where(F.col("rank") <= top)
 
 
 def holdout_metrics(report: DataFrame, horizon: int = 12) -> DataFrame:

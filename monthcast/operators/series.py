@@ -31,6 +31,16 @@ def _series_window(keys: Sequence[str], order: str = "ds") -> Window:
     return Window.partitionBy(*keys).orderBy(order) if keys else Window.orderBy(order)
 
 
+def select_observations(df: DataFrame, ts: str, value: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Keys, time and value of the rows where both time and value are present."""
+    return df.select(*keys, ts, value).where(F.col(ts).isNotNull() & F.col(value).isNotNull())
+
+
+def order_by_time(df: DataFrame, ts: str = "ds", keys: Sequence[str] = ()) -> DataFrame:
+    """Rows in ascending time within each series, for output only."""
+    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys], ts)
+
+
 def monthly_sum(facts: DataFrame, ts: str, value: str, keys: Sequence[str] = ()) -> DataFrame:
     """Sum ``value`` per series and calendar month (labelled by its first day).
 

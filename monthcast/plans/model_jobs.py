@@ -20,7 +20,8 @@ from monthcast.operators import fitting
 from monthcast.operators import models as mops
 from monthcast.operators import series as sops
 from monthcast.plans import series_jobs
-from monthcast.sources.tables import append_table, replace_table, table_path
+from monthcast.sources.models import load_models, save_models
+from monthcast.sources.tables import replace_table, table_path
 
 SERIES = ["series_level", "series_value"]
 HORIZON = 12
@@ -33,7 +34,7 @@ class PublishCountMismatch(RuntimeError):
 
 def read_models(spark: SparkSession, folder: str) -> DataFrame:
     """The stored model table of a folder; a missing table is an error."""
-    return spark.read.schema(mops.MODEL_SCHEMA).parquet(f"{folder.rstrip('/')}/forecast_models.parquet")
+    return load_models(spark, f"{folder.rstrip('/')}/forecast_models.parquet")
 
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,8 +175,8 @@ def _save_models(spark: SparkSession, folder: str, fits: DataFrame, keys: Sequen
     """
     stamped, fitted_at = _stamp(fits, keys, level)
     target = table_path(spark, folder, "models")
-    append_table(stamped.select(*mops.MODEL_COLUMNS), target)
-    stored = spark.read.schema(mops.MODEL_SCHEMA).parquet(target)
+    save_models(stamped, target)
+    stored = load_models(spark, target)
     this_run = (F.col("fitted_at") == F.lit(fitted_at).cast("timestamp_ntz")) & (
         F.col("series_level") == level
     )

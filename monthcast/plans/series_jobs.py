@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.functions.calendar import epoch_days
+from monthcast.functions.calendar import epoch_days, month_start
 from monthcast.functions.parsing import series_key
 from monthcast.operators import series as ops
-from monthcast.operators.ingest import current_facts
+from monthcast.operators.ingest import current_facts, versions_before_and_after
 from monthcast.sources.landed import read_landed_files, read_order_lines
 
 
@@ -150,25 +150,28 @@ def late_line_restatement(
     """Monthly totals that changed because records landed after ``as_of``.
 
     ``before`` merges only records landed before the cutoff, ``after`` all of
-    them; both are reduced to one row per month before they are joined.
+    them. Both current versions of a row_id come from one shuffle on
+    ``row_id``; each contributes to its month, and months are summed once.
     """
-    lines = read_order_lines(spark, folder)
-    files = read_landed_files(spark, folder)
     cutoff = F.lit(as_of).cast("timestamp_ntz")
-    before = current_facts(lines.where(F.col("loaded_at") < cutoff), files)
-    after = current_facts(lines, files)
-
-    def monthly(df: DataFrame, tag: str) -> DataFrame:
-        m = ops.monthly_sum(df, "order_date", "sales")
-        return m.select("ds", F.col("y").alias(f"total_{tag}"), F.col("n_lines").alias(f"lines_{tag}"))
-
-    both = monthly(before, "before").join(monthly(after, "after"), "ds", "full_outer")
-    out = both.select(
-        "ds",
-        F.coalesce("total_before", F.lit(0.0)).alias("total_before"),
-        F.coalesce("total_after", F.lit(0.0)).alias("total_after"),
-        F.coalesce("lines_before", F.lit(0)).cast("bigint").alias("lines_before"),
-        F.coalesce("lines_after", F.lit(0)).cast("bigint").alias("lines_after"),
+    pairs = versions_before_and_after(
+        read_order_lines(spark, folder), read_landed_files(spark, folder), cutoff
+    )
+    sides = pairs.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit(0).alias("side"), F.col("before").alias("v")),
+                F.struct(F.lit(1).alias("side"), F.col("after").alias("v")),
+            )
+        ).alias("s")
+    ).where(F.col("s.v").isNotNull())
+    money = F.col("s.v.sales").cast(ops.SUM_TYPE)
+    is_after = F.col("s.side") == 1
+    out = sides.groupBy(month_start(F.col("s.v.order_date")).alias("ds")).agg(
+        F.coalesce(F.sum(F.when(~is_after, money)), F.lit(0)).cast("double").alias("total_before"),
+        F.coalesce(F.sum(F.when(is_after, money)), F.lit(0)).cast("double").alias("total_after"),
+        F.count_if(~is_after).cast("bigint").alias("lines_before"),
+        F.count_if(is_after).cast("bigint").alias("lines_after"),
     )
     changed = (F.col("total_before") != F.col("total_after")) | (
         F.col("lines_before") != F.col("lines_after")
