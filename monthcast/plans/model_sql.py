@@ -7,6 +7,7 @@ so nothing here depends on a fit.
 from __future__ import annotations
 
 from monthcast.plans.series_sql import (
+    BUILD_FEATURES_BY_SUB_CATEGORY_SQL,
     MONTHLY_SALES_BY_SEGMENT_SQL,
     MONTHLY_SALES_BY_SUB_CATEGORY_SQL,
     MONTHLY_SALES_TOTAL_SQL,
@@ -146,3 +147,42 @@ SELECT b.ds, b.y, b.yhat, b.trend, b.yearly,
             ELSE 'other' END AS role
 FROM both_ b LEFT JOIN model m ON true
 """
+
+_SUB_CATEGORY_FEATURES = f"({BUILD_FEATURES_BY_SUB_CATEGORY_SQL})"
+
+TREND_CHANGEPOINTS_SQL = f"""
+WITH per AS (
+  SELECT sub_category, list(order_date ORDER BY order_date) AS dates
+  FROM {_SUB_CATEGORY_FEATURES} WHERE split = 'train' GROUP BY ALL
+),
+calc AS (
+  SELECT sub_category, dates, len(dates) AS n,
+         CAST(floor(0.8 * len(dates)) AS INTEGER) AS h,
+         least(25, CAST(floor(0.8 * len(dates)) AS INTEGER) - 1) AS s
+  FROM per
+)
+SELECT sub_category, CAST(n AS INTEGER) AS n_train,
+       CASE WHEN s >= 1 THEN list_transform(range(1, s + 1), lambda j:
+              CAST(dates[CAST(round_even(j * (h - 1) / s, 0) AS INTEGER) + 1] - dates[1] AS DOUBLE)
+              / CAST(dates[n] - dates[1] AS DOUBLE))
+            ELSE CAST([] AS DOUBLE[]) END AS changepoints
+FROM calc
+"""
+
+STANDARDIZE_REGRESSORS_SQL = f"""
+WITH f AS (SELECT * FROM {_SUB_CATEGORY_FEATURES}),
+st AS (
+  SELECT sub_category,
+         [avg(year), avg(month), avg(quarter)] AS reg_mean,
+         [stddev_samp(year), stddev_samp(month), stddev_samp(quarter)] AS reg_std
+  FROM f WHERE split = 'train' GROUP BY ALL
+)
+SELECT f.sub_category, f.order_date, st.reg_mean, st.reg_std,
+       CASE WHEN st.reg_std[1] IS NULL OR st.reg_std[1] = 0 THEN 0.0
+            ELSE (f.year - st.reg_mean[1]) / st.reg_std[1] END AS z_year,
+       CASE WHEN st.reg_std[2] IS NULL OR st.reg_std[2] = 0 THEN 0.0
+            ELSE (f.month - st.reg_mean[2]) / st.reg_std[2] END AS z_month,
+       CASE WHEN st.reg_std[3] IS NULL OR st.reg_std[3] = 0 THEN 0.0
+            ELSE (f.quarter - st.reg_mean[3]) / st.reg_std[3] END AS z_quarter
+FROM f LEFT JOIN st ON f.sub_category IS NOT DISTINCT FROM st.sub_category
+"""

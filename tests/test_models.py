@@ -15,6 +15,8 @@ CASES = [
     (model_jobs.score_stored_models, model_sql.SCORE_STORED_MODELS_SQL, SERIES + ["ds"]),
     (model_jobs.holdout_metrics_stored_models, model_sql.HOLDOUT_METRICS_STORED_MODELS_SQL, SERIES),
     (model_jobs.forecast_overlay, model_sql.FORECAST_OVERLAY_SQL, ["ds"]),
+    (model_jobs.trend_changepoints, model_sql.TREND_CHANGEPOINTS_SQL, ["sub_category"]),
+    (model_jobs.standardize_regressors, model_sql.STANDARDIZE_REGRESSORS_SQL, ["sub_category", "order_date"]),
 ]
 
 
