@@ -41,16 +41,6 @@ def series_key(c: Column | str) -> Column:
     return F.lower(trim_ws(c))
 
 
-def days_in_month(year: Column, month: Column) -> Column:
-    """Length of a Gregorian month, by arithmetic so it never raises."""
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    return (
-        F.when(month == 2, F.when(leap, 29).otherwise(28))
-        .when(month.isin(4, 6, 9, 11), 30)
-        .otherwise(31)
-    )
-
-
 def parse_order_date(c: Column | str) -> Column:
     """Type order-date text as midnight of that day, or null when unusable.
 
@@ -60,23 +50,13 @@ def parse_order_date(c: Column | str) -> Column:
     null. Years far from the business range are kept.
     """
     s = trim_ws(c)
-    us = s.rlike(US_DATE_PATTERN)
-    iso = s.rlike(ISO_DATE_PATTERN)
-    # One split serves both shapes: [M, d, yyyy] or [yyyy, MM, dd].
-    parts = F.split(s, "[/-]", 3)
-    first = F.try_element_at(parts, F.lit(1)).cast("int")
-    second = F.try_element_at(parts, F.lit(2)).cast("int")
-    third = F.try_element_at(parts, F.lit(3)).cast("int")
-    year = F.when(us, third).when(iso, first)
-    month = F.when(us, first).when(iso, second)
-    day = F.when(us, second).when(iso, third)
-    valid = (
-        (year >= 1)
-        & month.between(1, 12)
-        & (day >= 1)
-        & (day <= days_in_month(year, month))
+    # The shape checks keep the rule strict (four-digit years, two-digit ISO
+    # fields); Spark's strict date parser then rejects impossible days.
+    day = (
+        F.when(s.rlike(US_DATE_PATTERN), F.try_to_date(s, "M/d/yyyy"))
+        .when(s.rlike(ISO_DATE_PATTERN), F.try_to_date(s, "yyyy-MM-dd"))
     )
-    return F.when(valid, F.make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)))
+    return day.cast("timestamp_ntz")
 
 
 def parse_amount(c: Column | str) -> Column:
