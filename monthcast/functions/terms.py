@@ -108,13 +108,3 @@ def regressor_effect(
     size = F.coalesce(F.size(names_c), F.lit(0))
     total = F.aggregate(F.sequence(F.lit(1), F.greatest(size, F.lit(1))), F.lit(0.0), term)
     return F.when(size > 0, total).otherwise(F.lit(0.0))
-
-
-def hash_uniform(*parts: Column) -> Column:
-    """Deterministic uniform in (0, 1) from the hash of ``parts``.
-
-    The same inputs give the same value on any partitioning or executor, so
-    simulated draws are reproducible.
-    """
-    bits = F.shiftrightunsigned(F.xxhash64(*parts), 11)
-    return (bits.cast("double") + 0.5) / float(2**53)
