@@ -230,9 +230,13 @@ def verify_load_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("landed"),
         F.count_if(parse_order_date("order_date").isNotNull()).alias("dated"),
     )
-    checked = validate_landed_files(files).select("file_name", "accepted")
-    manifest = files.select("file_name", F.col("declared_rows").alias("declared"))
-    out = manifest.join(checked, "file_name").join(per_file, "file_name", "left")
+    accepted = header_has("header", REQUIRED_HEADER_NAMES[0]) & header_has(
+        "header", REQUIRED_HEADER_NAMES[1]
+    )
+    manifest = files.select(
+        "file_name", F.col("declared_rows").alias("declared"), accepted.alias("accepted")
+    )
+    out = manifest.join(per_file, "file_name", "left")
     landed = F.coalesce(F.col("landed"), F.lit(0)).cast("bigint")
     return out.select(
         "file_name",

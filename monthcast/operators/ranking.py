@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from monthcast.sources.tables import shared_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
@@ -35,6 +37,7 @@ def global_row_number(
     counts rows and the pass that numbers them.
     """
     spark = df.sparkSession
+    shared_dir(spark)  # checkpoints go to the cluster's shared folder
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
     ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
