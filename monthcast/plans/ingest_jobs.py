@@ -8,6 +8,7 @@ that folder (see :mod:`monthcast.sources.tables`).
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -50,13 +51,16 @@ def parse_sales_amounts(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Clean load: replace the clean fact table and verify what landed.
 
-    The bad-date and bad-amount counts are observed while the table is written
-    (one pass over the input), logged, and the written table's row count is
-    compared with the rows produced.
+    Column names are normalized, files without the required header names are
+    excluded, dates are typed (undated records dropped) and bad amounts set
+    to 0. The bad-date and bad-amount counts are observed while the table is
+    written (one pass over the input), logged and stored beside the table as
+    ``clean_orders_report``; the written table's row count must equal the
+    rows produced.
     """
     lines, files = _inputs(spark, folder)
-    staged = ops.accepted_typed(lines, files)
-    obs = Observation("clean_load")
+    staged = ops.accepted_typed(ops.normalize_columns(lines), files)
+    obs = Observation(f"clean_load_{uuid.uuid4().hex}")
     watched = staged.observe(
         obs,
         F.count(F.lit(1)).alias("rows"),
@@ -78,6 +82,11 @@ def ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
     )
     if landed != produced:
         raise LoadCountMismatch(f"produced {produced} rows but the table holds {landed}")
+    report = spark.createDataFrame(
+        [(int(counts["rows"]), int(counts["bad_dates"]), int(counts["bad_amounts"]), landed)],
+        "rows bigint, bad_dates bigint, bad_amounts bigint, kept bigint",
+    )
+    report.write.mode("overwrite").parquet(table_path(spark, folder, "clean_orders_report"))
     return written
 
 
