@@ -27,6 +27,7 @@ from pyspark.sql.types import DoubleType
 
 from monthcast.functions.calendar import calendar_parts, epoch_days, month_seq, months_between_starts
 from monthcast.functions.parsing import series_key
+from monthcast.operators.parallel import spread_by_series
 from monthcast.functions.terms import (
     piecewise_trend,
     regressor_effect,
@@ -264,7 +265,7 @@ def prediction_intervals(
             out[k] = pdf[k].iloc[0]
         return out[[*keys, "ds", "half_width"]]
 
-    widths = future.groupBy(*keys).applyInPandas(per_model, schema).select(
+    widths = spread_by_series(future, keys).groupBy(*keys).applyInPandas(per_model, schema).select(
         *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("ds").alias("_ds"), "half_width"
     )
     cond = [past[k].eqNullSafe(widths[f"_k_{k}"]) for k in keys] + [past["ds"] == widths["_ds"]]
