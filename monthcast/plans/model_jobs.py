@@ -158,7 +158,8 @@ def _stamp(fits: DataFrame, keys: Sequence[str], level: str) -> tuple[DataFrame,
     value = F.col(keys[0]).cast("string") if keys else F.lit(None).cast("string")
     stamped = fits.select(
         F.lit(level).alias("series_level"), value.alias("series_value"),
-        F.lit(fitted_at).cast("timestamp_ntz").alias("fitted_at"), "*",
+        F.lit(fitted_at).cast("timestamp_ntz").alias("fitted_at"),
+        *[c for c in fits.columns if c not in keys],
     )
     model_id = F.abs(F.xxhash64("series_level", "series_value", "fitted_at"))
     return stamped.withColumn("model_id", model_id), fitted_at
@@ -201,74 +202,65 @@ def evaluate(series: DataFrame, keys: Sequence[str], level: str, spark: SparkSes
              folder: str, cfg: fitting.FitConfig = fitting.FitConfig()) -> DataFrame:
     """Warm-up, chronological split, fit, holdout scoring and metrics per series.
 
-    Every series of ``series`` gets a row; series too short to fit keep a
-    ``too_short`` status with null metrics.
+    ``series`` holds ``keys, ds, y`` with at most one key column (none for
+    the total). Every series gets a row; series too short to fit keep a
+    ``too_short`` status with null metrics and every holdout month missing.
     """
     keys = list(keys)
+    if len(keys) > 1:
+        raise ValueError("evaluate takes at most one series key column")
+    sid = "series_value"
+    ident = F.col(keys[0]).cast("string") if keys else F.lit(None).cast("string")
     # Label every month once (warm-up, train or test) and keep the labelled
     # series as a table: the fit and the scoring both read it, so the facts
     # are merged and summed a single time, and the lineage is cut there.
-    pos = sops.positions(series, keys)
-    labelled = sops.with_calendar(pos).withColumn(
-        "split",
-        F.when(F.col("n_fwd") <= 12, F.lit("warmup")).otherwise(sops.split_label(F.col("n_back"), HORIZON)),
-    ).select(*keys, "ds", "y", "year", "month", "quarter", "split")
+    pos = sops.positions(series.select(ident.alias(sid), "ds", "y"), [sid])
+    label = F.when(F.col("n_fwd") <= 12, F.lit("warmup")).otherwise(
+        sops.split_label(F.col("n_back"), HORIZON)
+    )
+    labelled = sops.with_calendar(pos).select(
+        sid, "ds", "y", "year", "month", "quarter", label.alias("split")
+    )
     stage = table_path(spark, folder, f"evaluation/{level}")
     labelled.write.mode("overwrite").parquet(stage)
     labelled = spark.read.parquet(stage)
-    series = labelled.select(*keys).distinct() if keys else labelled.limit(1).select()
     split = labelled.where(F.col("split") != "warmup")
     is_train = F.col("split") == "train"
-    is_test = ~is_train
-    spans = split.groupBy(*keys).agg(
+    spans = split.groupBy(sid).agg(
         F.count_if(is_train).cast("int").alias("n_train"),
         F.min(F.when(is_train, F.col("ds"))).alias("train_start"),
         F.max(F.when(is_train, F.col("ds"))).alias("train_end"),
-        F.min(F.when(is_test, F.col("ds"))).alias("test_start"),
-        F.max(F.when(is_test, F.col("ds"))).alias("test_end"),
-        F.count_if(is_test).cast("int").alias("n_test"),
+        F.min(F.when(~is_train, F.col("ds"))).alias("test_start"),
+        F.max(F.when(~is_train, F.col("ds"))).alias("test_end"),
+        F.count_if(~is_train).cast("int").alias("n_test"),
     )
-    every = series
-    fits = fitting.fit_models(split.select(*keys, "ds", "y", "year", "month", "quarter", "split"),
-                              keys, cfg)
-    stored = _save_models(spark, folder, fits, keys, level)
-    value_of = (lambda c: c.cast("string")) if keys else (lambda c: c)
+    stored = _save_models(spark, folder, fitting.fit_models(split, [sid], cfg), [sid], level)
     scored = mops.score(mops.future_frame(stored, HORIZON)).where("is_future").select(
-        "series_value", "ds", "yhat"
-    )
-    test = split.where(is_test).select(
-        *keys, "ds", "y",
-        (value_of(F.col(keys[0])) if keys else F.lit(None).cast("string")).alias("_sv"),
+        F.col(sid).alias("_p"), F.col("ds").alias("_pds"), "yhat"
     )
+    test = split.where(~is_train)
     joined = test.join(
-        scored, [test["_sv"].eqNullSafe(scored["series_value"]), test["ds"] == scored["ds"]], "left"
+        scored, [test[sid].eqNullSafe(scored["_p"]), test["ds"] == scored["_pds"]], "left"
     )
     err = F.col("y") - F.col("yhat")
-    metrics = joined.groupBy(*[test[k] for k in keys]).agg(
+    metrics = joined.groupBy(sid).agg(
         F.count_if(F.col("yhat").isNull()).cast("int").alias("n_missing"),
         F.avg(F.abs(err)).alias("mae"),
         F.avg(err * err).alias("mse"),
     )
-    status = stored.select(F.col("series_value").alias("_sv"), "status")
-    out = every.join(spans, [every[k].eqNullSafe(spans[k]) for k in keys], "left") if keys else every.crossJoin(spans)
-    out = out.select(*[every[k] for k in keys], *[c for c in spans.columns if c not in keys])
-    if keys:
-        out = out.withColumn("_sv", value_of(F.col(keys[0])))
-        out = out.join(status, out["_sv"].eqNullSafe(status["_sv"]), "left").drop(status["_sv"])
-        out = out.join(metrics, [out[k].eqNullSafe(metrics[k]) for k in keys], "left").select(
-            *[out[k] for k in keys], *[c for c in out.columns if c not in keys and c != "_sv"],
-            "n_missing", "mae", "mse",
-        )
-    else:
-        out = out.crossJoin(status.drop("_sv")).crossJoin(metrics)
+    out = labelled.select(sid).distinct()
+    for part in (spans, stored.select(sid, "status"), metrics):
+        renamed = part.withColumnRenamed(sid, "_k")
+        out = out.join(renamed, out[sid].eqNullSafe(renamed["_k"]), "left").drop("_k")
     fitted = F.col("status") == "ok"
+    n_test = F.coalesce("n_test", F.lit(0))
     return out.select(
-        *keys,
+        *([F.col(sid).alias(keys[0])] if keys else []),
         F.coalesce(F.col("status"), F.lit("too_short")).alias("status"),
         F.coalesce("n_train", F.lit(0)).alias("n_train"),
         "train_start", "train_end", "test_start", "test_end",
-        F.coalesce("n_test", F.lit(0)).alias("n_test"),
-        F.when(fitted, F.col("n_missing")).otherwise(F.coalesce("n_test", F.lit(0))).alias("n_missing"),
+        n_test.alias("n_test"),
+        F.when(fitted, F.col("n_missing")).otherwise(n_test).alias("n_missing"),
         F.when(fitted, F.col("mae")).alias("mae"),
         F.when(fitted, F.col("mse")).alias("mse"),
         F.when(fitted, F.sqrt("mse")).alias("rmse"),
