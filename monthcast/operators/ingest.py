@@ -335,6 +335,31 @@ def versions_before_and_after(lines: DataFrame, files: DataFrame, cutoff: Column
     )
 
 
+def landed_versions(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Accepted records as versions in the clean layout.
+
+    A version whose date is unusable keeps a null ``order_date``: as a
+    current version it removes its row_id from the facts.
+    """
+    return to_clean_columns(accepted_typed(lines, files))
+
+
+def merge_versions(current: DataFrame, landed: DataFrame) -> DataFrame:
+    """Fold newly landed versions into a table of current versions.
+
+    Both inputs have the clean layout. Per row_id the version with the latest
+    ``loaded_at`` (then the greater ``source_file``) wins, so a later landing
+    replaces its row, an earlier or repeated one changes nothing, and merging
+    files in any order gives the same table.
+    """
+    return latest_versions(current.unionByName(landed))
+
+
+def facts_of(versions: DataFrame) -> DataFrame:
+    """Current facts: the current versions whose date is usable."""
+    return versions.where(F.col("order_date").isNotNull())
+
+
 def profile_table(df: DataFrame) -> DataFrame:
     """Per column: name, type, non-null count and the table's row count.
 

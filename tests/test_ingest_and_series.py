@@ -51,3 +51,21 @@ def test_job_matches_sql(spark, request, folder, job, sql, key):
 def test_first_and_last_months_ordered(spark, sf_small):
     got = series_jobs.first_and_last_months(spark, sf_small)
     assert_matches(got, duck(sf_small, series_sql.FIRST_AND_LAST_MONTHS_SQL), ordered=True)
+
+
+def test_merging_files_in_any_order_gives_current_facts(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from monthcast.operators import ingest as ops
+    from monthcast.sources.landed import read_landed_files, read_order_lines
+
+    lines, files = read_order_lines(spark, sf_small), read_landed_files(spark, sf_small)
+    cut = F.col("loaded_at") < F.lit("2018-06-01").cast("timestamp_ntz")
+    late, early = ops.landed_versions(lines.where(~cut), files), ops.landed_versions(lines.where(cut), files)
+    empty = spark.createDataFrame([], early.schema)
+    # late files first, then the early ones, then the early ones again
+    merged = ops.merge_versions(ops.merge_versions(ops.merge_versions(empty, late), early), early)
+    got = ops.facts_of(merged)
+    want = ops.current_facts(lines, files)
+    assert got.count() == want.count() == got.select("row_id").distinct().count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
