@@ -22,17 +22,23 @@ from pyspark.sql import functions as F
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Read from the session (``spark.checkpoint.dir``). Only a local session may
-    run without one; it then gets a fresh folder of its own.
+    The folder the session names in ``spark.checkpoint.dir`` is used as it
+    is, so every session of a job finds the same tables and stream
+    checkpoints after a restart; Spark's own checkpoint files go to a
+    subfolder of it. A session without the setting may only be local; it
+    then gets a fresh folder of its own.
     """
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+        "spark.checkpoint.dir", None
+    )
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; a cluster job needs a shared folder for its tables"
