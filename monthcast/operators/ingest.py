@@ -211,7 +211,7 @@ def cleaning_report_by_file(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def cleaning_report(lines: DataFrame, files: DataFrame) -> DataFrame:
     """One-row summary of a clean load."""
-    verdict = validate_landed_files(files).agg(
+    file_counts = validate_landed_files(files).agg(
         F.count_if("accepted").alias("files_accepted"),
         F.count_if(~F.col("accepted")).alias("files_rejected"),
     )
@@ -219,7 +219,7 @@ def cleaning_report(lines: DataFrame, files: DataFrame) -> DataFrame:
         accepted_files(files), lines["source_file"] == F.col("file_name"), "left_semi"
     )
     counts = semi.agg(*_file_counts(semi)).withColumn("kept", F.col("rows") - F.col("bad_dates"))
-    return verdict.crossJoin(counts).select(
+    return file_counts.crossJoin(counts).select(
         "files_accepted", "files_rejected", "rows", "bad_dates", "bad_amounts", "kept"
     )
 

@@ -32,7 +32,7 @@ def test_past_bounds_are_exact(bounds):
         assert abs(r["yhat"] - r["yhat_lower"] - half) <= 1e-9 * max(1.0, half)
 
 
-def _reference_quantiles(rows, width, n_draws=400_000, seed=11):
+def _simulated_quantiles(rows, width, n_draws=400_000, seed=11):
     """Quantiles of the same law with many NumPy draws."""
     rows = sorted(rows, key=lambda r: r["ds"])
     rng = np.random.default_rng(seed)
@@ -61,7 +61,7 @@ def test_future_bounds_within_tolerance(bounds):
             by_model.setdefault(r["model_id"], []).append(r)
     assert by_model
     for rows in by_model.values():
-        rows, lo, hi = _reference_quantiles(rows, rows[0]["interval_width"])
+        rows, lo, hi = _simulated_quantiles(rows, rows[0]["interval_width"])
         allowed = 0.15 * z * rows[0]["sigma"] * rows[0]["y_scale"]
         for r, a, b in zip(rows, lo, hi):
             assert abs(r["yhat_lower"] - a) <= allowed, (r["ds"], r["yhat_lower"], a, allowed)
