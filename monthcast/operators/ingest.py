@@ -250,12 +250,18 @@ def verify_load_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def repeated_records(lines: DataFrame) -> DataFrame:
-    """row_ids found in more than one record: copies versus re-sent versions."""
+    """row_ids found in more than one record: copies versus re-sent versions.
+
+    A row_id has only a few files and amounts, so their distinct counts are
+    sizes of small per-key sets: one hash aggregation with map-side
+    combining, instead of the row expansion that several distinct
+    aggregates need.
+    """
     per_id = lines.groupBy("row_id").agg(
         F.count(F.lit(1)).alias("records"),
-        F.countDistinct("source_file").alias("files"),
+        F.size(F.collect_set("source_file")).alias("files"),
         # null sales text counts as one more distinct value
-        (F.countDistinct("sales") + F.max(F.col("sales").isNull().cast("int"))).alias(
+        (F.size(F.collect_set("sales")) + F.max(F.col("sales").isNull().cast("int"))).alias(
             "sales_versions"
         ),
         F.min("loaded_at").alias("first_loaded"),
@@ -264,9 +270,9 @@ def repeated_records(lines: DataFrame) -> DataFrame:
     return per_id.where(F.col("records") > 1).select(
         "row_id",
         "records",
-        "files",
+        F.col("files").cast("bigint").alias("files"),
         (F.col("records") - F.col("files")).alias("copies"),
-        (F.col("files") - 1).alias("resent"),
+        (F.col("files") - 1).cast("bigint").alias("resent"),
         F.col("sales_versions").cast("bigint").alias("sales_versions"),
         "first_loaded",
         "last_loaded",
