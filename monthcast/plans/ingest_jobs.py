@@ -10,13 +10,12 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from monthcast.operators import ingest as ops
 from monthcast.sources.landed import read_landed_files, read_order_lines
-from monthcast.sources.tables import replace_table, shared_dir, table_path
+from monthcast.sources.tables import read_slotted, replace_slotted, replace_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -128,23 +127,18 @@ def upsert_order_facts(spark: SparkSession, folder: str) -> DataFrame:
     whose date is unusable, which hide the row_id). Each run merges the
     landed records into it; a later landing replaces its row, never adds a
     second one, and re-running with the same records changes nothing. The
-    merged table is checkpointed before it replaces the stored one, so the
-    stored table can be both input and output of the merge.
+    stored table has two slots, so the merge reads one and writes the other.
     """
     lines, files = _inputs(spark, folder)
     landed = ops.landed_versions(lines, files)
     target = table_path(spark, folder, "current_versions")
-    try:
-        current = spark.read.schema(landed.schema).parquet(target)
-    except AnalysisException:
+    current = read_slotted(spark, target, landed.schema)
+    if current is None:
         current = spark.createDataFrame([], landed.schema)
-    merged = ops.merge_versions(current, landed)
-    shared_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    result = replace_table(merged, target)
+    result = replace_slotted(ops.merge_versions(current, landed), target)
     if not result.ok:
         raise LoadCountMismatch(f"current versions wrote {result.actual} of {result.expected} rows")
-    return ops.facts_of(spark.read.parquet(target))
+    return ops.facts_of(read_slotted(spark, target))
 
 
 def profile_order_facts(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,12 +7,11 @@ measures that follow group or window on the same keys and reuse it.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from monthcast.operators import reports as ops
 from monthcast.sources.landed import read_forecast_reports
-from monthcast.sources.tables import replace_table, shared_dir, table_path
+from monthcast.sources.tables import read_slotted, replace_slotted, table_path
 
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,21 +24,18 @@ def current_published_report(spark: SparkSession, folder: str) -> DataFrame:
     The stored current report and the history are merged by series: each
     series keeps the rows of its latest run only, so a newer run replaces
     that series' rows (months it no longer publishes disappear) and other
-    series stay as they are. The merge is checkpointed before it replaces
-    the stored table, which is also its input.
+    series stay as they are. The stored table has two slots, so the merge
+    reads one and writes the other.
     """
     history = read_forecast_reports(spark, folder)
     target = table_path(spark, folder, "current_report")
-    try:
-        stored = spark.read.schema(history.schema).parquet(target)
-    except AnalysisException:
+    stored = read_slotted(spark, target, history.schema)
+    if stored is None:
         stored = spark.createDataFrame([], history.schema)
-    merged = ops.current_report(stored.unionByName(history))
-    shared_dir(spark)
-    result = replace_table(merged.checkpoint(eager=True), target)
+    result = replace_slotted(ops.current_report(stored.unionByName(history)), target)
     if not result.ok:
         raise RuntimeError(f"current report wrote {result.actual} of {result.expected} rows")
-    return spark.read.parquet(target)
+    return read_slotted(spark, target)
 
 
 def relabel_report_type(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,3 +98,43 @@ def replace_table(df: DataFrame, path: str) -> WriteResult:
 def append_table(df: DataFrame, path: str) -> None:
     """Add rows to the table at ``path`` (new files; old rows untouched)."""
     df.write.mode("append").parquet(path)
+
+
+_SLOTS = ("a", "b")
+
+
+def _current_slot(spark: SparkSession, path: str) -> str | None:
+    try:
+        row = spark.read.parquet(f"{path}/_current").first()
+    except AnalysisException:
+        return None
+    return row["slot"] if row else None
+
+
+def read_slotted(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The current contents of a two-slot table, or None before its first write."""
+    slot = _current_slot(spark, path)
+    if slot is None:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{path}/{slot}")
+
+
+def replace_slotted(df: DataFrame, path: str) -> WriteResult:
+    """Write ``df`` as the new contents of a two-slot table at ``path``.
+
+    A table that is merged with its own previous contents cannot be
+    overwritten in place while it is being read. It keeps two slots: the new
+    contents go to the slot not currently read, and a one-row pointer is
+    switched afterwards. A job that fails before the switch leaves the
+    previous contents current; each merge writes its data once.
+    """
+    spark = df.sparkSession
+    current = _current_slot(spark, path)
+    target = _SLOTS[1] if current == _SLOTS[0] else _SLOTS[0]
+    result = replace_table(df, f"{path}/{target}")
+    if result.ok:
+        spark.createDataFrame([(target,)], "slot string").write.mode("overwrite").parquet(
+            f"{path}/_current"
+        )
+    return result
