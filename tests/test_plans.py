@@ -37,3 +37,27 @@ def test_scan_prunes_columns(spark, sf_small):
     assert scans
     for line in scans:
         assert "product_name" not in line and "profit" not in line
+
+
+def test_upsert_keeps_one_record_per_key_before_the_shuffle(spark, sf_small):
+    from monthcast.operators.ingest import current_facts
+    from monthcast.sources.landed import read_landed_files, read_order_lines
+
+    plan = plan_text(current_facts(read_order_lines(spark, sf_small), read_landed_files(spark, sf_small)))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_fit_groups_are_spread_by_an_explicit_count(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from monthcast.operators.fitting import fit_models
+
+    rows = [(f"s{i}", dt.date(2015, 1, 1), 1.0, "train") for i in range(20)]
+    df = spark.createDataFrame(rows, "key string, ds date, y double, split string").withColumns(
+        {"year": F.year("ds"), "month": F.month("ds"), "quarter": F.quarter("ds")}
+    )
+    plan = fit_models(df, ["key"])._jdf.queryExecution().sparkPlan().toString()
+    assert "FlatMapGroupsInPandas" in plan
+    assert "REPARTITION_BY_NUM" in plan
