@@ -200,11 +200,26 @@ HALF_WIDTH_SCHEMA = "ds date, half_width double"
 
 
 def _future_half_widths(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Exact interval half-widths of one model's months after its training end."""
+    """Exact interval half-widths of one model's months after its training end.
+
+    A model whose settings cannot give a width (a missing or non-finite
+    sigma, scale, width or term) gets null widths instead of failing the job.
+    """
     pdf = pdf.sort_values("ds")
+    try:
+        return _half_widths(pdf)
+    except (TypeError, ValueError, ZeroDivisionError, OverflowError):
+        return pd.DataFrame({"ds": pdf["ds"].to_numpy(), "half_width": [None] * len(pdf)})
+
+
+def _half_widths(pdf: pd.DataFrame) -> pd.DataFrame:
+    first = pdf.iloc[0]
+    needed = [first["y_scale"], first["sigma"], first["interval_width"], first["_jump_scale"]]
+    values = [float(v) for v in needed] + pdf["t"].astype(float).tolist() + pdf["_factor"].astype(float).tolist()
+    if not all(math.isfinite(v) for v in values) or not 0 < float(first["interval_width"]) < 1:
+        raise ValueError("model settings cannot give an interval")
     t = pdf["t"].to_numpy(float)
     t_prev = np.concatenate([[1.0], t[:-1]])
-    first = pdf.iloc[0]
     probs = np.minimum(1.0, float(first["_n_cp"]) * (t - t_prev))
     out = []
     for j in range(len(t)):

@@ -76,3 +76,18 @@ def test_bounds_do_not_depend_on_partitioning(spark, sf_small):
     ra = sorted(a.select("series_level", "series_value", "ds", "yhat_lower").collect(), key=key)
     rb = sorted(b.select("series_level", "series_value", "ds", "yhat_lower").collect(), key=key)
     assert [r["yhat_lower"] for r in ra] == [r["yhat_lower"] for r in rb]
+
+
+def test_a_broken_model_does_not_fail_the_job(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    models = mops.current_models(model_jobs.read_models(spark, sf_small))
+    # a made-up broken copy of one model: status 'ok' but no sigma
+    broken = models.where(F.col("status") == "ok").limit(1).withColumns(
+        {"series_value": F.lit("broken copy"), "sigma": F.lit(None).cast("double")}
+    )
+    out = mops.prediction_intervals(models.unionByName(broken), 24)
+    bad = out.where(F.col("series_value") == "broken copy").collect()
+    assert bad and all(r["yhat_lower"] is None and r["yhat_upper"] is None for r in bad)
+    good = out.where(F.col("series_value") != "broken copy").where("is_future")
+    assert good.where(F.col("yhat_lower").isNull()).count() == 0
