@@ -199,7 +199,8 @@ class _Shard:
     def before(self, at: np.ndarray) -> np.ndarray:
         """Classes of the tokens before each place; before a text stands an end."""
         back = at[:, None] - np.arange(1, CONTEXT + 1)
-        inside = (back >= 0) & (self.text[back] == self.text[at][:, None])
+        inside, back = back >= 0, np.maximum(back, 0)
+        inside &= self.text[back] == self.text[at][:, None]
         return np.where(inside, self.classes[back], END_CLASS)
 
 

@@ -102,7 +102,7 @@ def _occurrences(phrases: _Phrases, words, lists, positions, slop: int) -> tuple
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     at = np.minimum(np.searchsorted(words, phrases.words), words.size - 1)
     known = words[at] == phrases.words
-    counts = np.where(known, np.diff(lists)[at], 0)
+    counts = np.where(known, np.diff(lists)[at], 0).astype(np.int64)
     width = phrases.places.shape[1]
     beyond = np.arange(width) >= phrases.lengths[:, None]
     frequency = np.where(beyond, np.iinfo(np.int64).max, counts[phrases.places])

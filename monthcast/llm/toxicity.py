@@ -97,6 +97,8 @@ def _active(chosen: np.ndarray):
 def _logistic(text: np.ndarray, feature: np.ndarray, ratios: np.ndarray, toxic: np.ndarray, penalty: float = 1e-3):
     """Weights of the scaled features and the intercept, by accelerated descent."""
     n, size = toxic.size, ratios.size
+    if not n:
+        return np.zeros(size), 0.0
     values = ratios[feature]
     weights, intercept = np.zeros(size), float(np.log((toxic.sum() + 0.5) / (n - toxic.sum() + 0.5)))
     ahead, ahead_intercept = weights, intercept
