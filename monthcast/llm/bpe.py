@@ -22,7 +22,7 @@ from monthcast.llm.text import binary_column, kept_in_process, text_chunks
 
 END = "</w>"
 #: Encoded words that a worker keeps for later texts.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 300_000
 
 _BLANK = re.compile("[\t-\r \x85\xa0  -     　]+")
 _ODD_BLANK = re.compile("[\x1c-\x1f]")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from monthcast.llm.scratch import stored
 from monthcast.llm.text import LOWER, NOT_BLANK, binary_column, split_words, text_chunks
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 ENDINGS = 256
 #: Frequent words that are classes of their own; the end of a text is one more.
 FREQUENT = 255
@@ -261,8 +261,8 @@ def _scored(model: LogBilinear, vocabulary: Vocabulary):
                 classes = shard.classes
                 share = (counts + 1) / (vocabulary.class_counts[classes] + vocabulary.class_sizes[classes] + 1)
                 score = np.log(np.where(classes <= END_CLASS, 1.0, share))
-                for at in range(0, classes.size, 4096):
-                    rows = np.arange(at, min(at + 4096, classes.size))
+                for at in range(0, classes.size, 2048):
+                    rows = np.arange(at, min(at + 2048, classes.size))
                     shares = model.log_shares(shard.before(rows))
                     score[rows] += shares[np.arange(rows.size), classes[rows]]
                 n = len(shard.doc_ids)

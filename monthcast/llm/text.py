@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2 << 20
+#: Text that is worked on at once; a few dozen bytes of memory for each byte.
+CHUNK_BYTES = 1 << 20
 
 
 def _byte_class(*excluded: tuple[int, int]) -> np.ndarray:
@@ -57,7 +58,9 @@ def text_chunks(
     """
     if not len(column):
         return
-    texts = pc.fill_null(column.cast(pa.large_binary()), b"")
+    texts = column.cast(pa.large_binary())
+    if texts.null_count:
+        texts = pc.fill_null(texts, b"")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data or b"", np.uint8)
@@ -68,6 +71,7 @@ def text_chunks(
         own = offsets[first : last + 1]
         yield slice(first, last), own - own[0], data[own[0] : own[-1]]
         first = last
+    pa.default_memory_pool().release_unused()
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -91,21 +95,29 @@ class Words:
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    size = 1 << max(n, CHUNK_BYTES).bit_length()
-
-    def build():
+    def build(size: int = CHUNK_BYTES):
         return tuple(
-            np.cumprod(np.full(size, base, np.uint64))
-            for base in (_BASE, pow(_BASE, -1, 1 << 64))
+            np.cumprod(np.full(size, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 1 << 64))
         )
 
-    if size > 4 * CHUNK_BYTES:
-        return build()
-    return kept_in_process(f"powers_{size}", build)
+    return build(n) if n > CHUNK_BYTES else kept_in_process("powers", build)
 
 
 def split_words(offsets: np.ndarray, data: np.ndarray, word_bytes: np.ndarray) -> Words:
     """Lower-case A-Z, split every text of a chunk and hash its words."""
+    parts, first = [], 0
+    while first < offsets.size - 1:
+        last = int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1
+        last = max(last, first + 1)
+        own = offsets[first : last + 1]
+        found = _split(own - own[0], data[own[0] : own[-1]], word_bytes)
+        parts.append((found[0] + own[0], found[1] + own[0], found[2]))
+        first = last
+    starts, ends, hashes = (np.concatenate(x) for x in zip(*parts))
+    return Words(starts, ends, hashes, np.searchsorted(starts, offsets))
+
+
+def _split(offsets: np.ndarray, data: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, ...]:
     data = LOWER[data]
     n = data.size
     inside = word_bytes[data]
@@ -120,8 +132,7 @@ def split_words(offsets: np.ndarray, data: np.ndarray, word_bytes: np.ndarray) -
     power, inverse = _powers(n)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * power[:n], out=sums[1:])
-    hashes = mixed((sums[ends] - sums[starts]) * inverse[starts])
-    return Words(starts, ends, hashes, np.searchsorted(starts, offsets))
+    return starts, ends, mixed((sums[ends] - sums[starts]) * inverse[starts])
 
 
 def binary_column(parts: list[bytes]) -> pa.Array:

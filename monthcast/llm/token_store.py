@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from monthcast.llm.text import kept_in_process, text_chunks
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 #: A pair must occur so often to be worth a rule.
 LEAST_PAIRS = 8
 #: Share of the symbols that a round must save for another to follow.
 LEAST_SAVED = 0.05
-KEPT_PIECES = 800_000
+KEPT_PIECES = 500_000
 END_ID = 0
 
 #: A space and what follows it, or white space that no word takes along: the

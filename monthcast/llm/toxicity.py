@@ -19,7 +19,7 @@ from monthcast.llm.text import ALPHANUMERIC, LOWER, mixed, text_chunks
 
 ORDERS = (4, 5)
 BUCKET_BITS = 18
-MAX_LABELLED = 20_000
+MAX_LABELLED = 10_000
 MAX_FEATURES = 4_096
 THRESHOLD = 0.7
 
