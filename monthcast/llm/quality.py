@@ -179,7 +179,8 @@ def _with_distance(vectors: DataFrame, model: DataFrame, n: int) -> DataFrame:
 def _core_model(vectors: DataFrame, model: DataFrame, n: int) -> DataFrame:
     """Means and covariances of each group's closest documents."""
     rows = _with_distance(vectors, model, n)
-    reach = rows.groupBy("group").agg(F.percentile_approx("distance", CORE, 10_000).alias("reach"))
+    # stored, so that a group with most of the rows can be split in the join
+    reach = stored(rows.groupBy("group").agg(F.percentile_approx("distance", CORE, 10_000).alias("reach")), "reach")
     least = [value**2 for value in STATISTICS.values()]
     return (
         rows.join(reach, "group")
