@@ -25,6 +25,20 @@ from monthcast.functions.calendar import calendar_labels, calendar_parts, month_
 # Sums of money accumulate exactly in this decimal type, so a monthly total
 # does not depend on the order in which partitions are combined.
 SUM_TYPE = "decimal(38,12)"
+# Larger amounts would overflow that type; they are added as doubles.
+LARGEST_EXACT = 1e15
+
+
+def exact_and_rest(value: Column) -> tuple[Column, Column]:
+    """An amount in two parts: what decimals add up exactly, and the rest."""
+    exact = F.abs(value) < LARGEST_EXACT
+    return F.when(exact, value).cast(SUM_TYPE), F.when(~exact, value).cast("double")
+
+
+def money_sum(value: Column) -> Column:
+    """Sum of any amounts as a double; null if there are none."""
+    exact, rest = (F.sum(part) for part in exact_and_rest(value))
+    return F.coalesce(exact.cast("double") + rest, exact.cast("double"), rest)
 
 
 def _series_window(keys: Sequence[str], order: str = "ds") -> Window:
@@ -47,7 +61,7 @@ def monthly_sum(facts: DataFrame, ts: str, value: str, keys: Sequence[str] = ())
     Only months with at least one fact appear; ``n_lines`` counts the facts.
     """
     return facts.groupBy(*keys, month_start(ts).alias("ds")).agg(
-        F.sum(F.col(value).cast(SUM_TYPE)).cast("double").alias("y"),
+        money_sum(F.col(value)).alias("y"),
         F.count(F.lit(1)).alias("n_lines"),
     )
 
@@ -87,7 +101,7 @@ def series_span(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         F.max("ds").alias("last_month"),
         F.count(F.lit(1)).cast("int").alias("n_months"),
         F.count_if(F.col("n_lines") > 0).cast("int").alias("n_active"),
-        F.sum(F.col("y").cast(SUM_TYPE)).cast("double").alias("total_sales"),
+        money_sum(F.col("y")).alias("total_sales"),
     )
 
 

@@ -165,11 +165,11 @@ def late_line_restatement(
             )
         ).alias("s")
     ).where(F.col("s.v").isNotNull())
-    money = F.col("s.v.sales").cast(ops.SUM_TYPE)
+    money = F.col("s.v.sales")
     is_after = F.col("s.side") == 1
     out = sides.groupBy(month_start(F.col("s.v.order_date")).alias("ds")).agg(
-        F.coalesce(F.sum(F.when(~is_after, money)), F.lit(0)).cast("double").alias("total_before"),
-        F.coalesce(F.sum(F.when(is_after, money)), F.lit(0)).cast("double").alias("total_after"),
+        F.coalesce(ops.money_sum(F.when(~is_after, money)), F.lit(0.0)).alias("total_before"),
+        F.coalesce(ops.money_sum(F.when(is_after, money)), F.lit(0.0)).alias("total_after"),
         F.count_if(~is_after).cast("bigint").alias("lines_before"),
         F.count_if(is_after).cast("bigint").alias("lines_after"),
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -50,7 +51,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 def workspace(spark: SparkSession, source: str) -> str:
     """Folder for the tables derived from one input location."""
-    tag = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:16]
+    # only plain local paths depend on the working folder
+    place = source if re.match(r"[A-Za-z][\w+.-]*:", source) else os.path.abspath(source)
+    tag = hashlib.sha1(place.encode("utf-8")).hexdigest()[:16]
     return f"{shared_dir(spark).rstrip('/')}/monthcast/{tag}"
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from monthcast.functions.calendar import month_start
 from monthcast.functions.parsing import amount_or_zero, parse_order_date
 from monthcast.operators import ingest as ops
+from monthcast.operators.series import exact_and_rest
 from monthcast.sources.landed import ORDER_LINES_SCHEMA
 
 BATCH_COLUMN = "batch_id"
@@ -31,14 +32,14 @@ def landed_stream(spark: SparkSession, folder: str, table: str = "order_lines",
                   files_per_batch: int = 1) -> DataFrame:
     """Landed order-line records of ``folder`` as a streaming DataFrame.
 
-    Each file whose name matches ``<table>*.parquet`` is picked up once, in
-    arrival order, ``files_per_batch`` per micro-batch.
+    Whatever is named ``<table>*.parquet``, a file or a folder of part files,
+    is picked up once, in arrival order, ``files_per_batch`` files per
+    micro-batch.
     """
     return (
         spark.readStream.schema(ORDER_LINES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .parquet(folder)
+        .parquet(f"{folder}/{table}*.parquet")
     )
 
 
@@ -138,14 +139,17 @@ def start_monthly_totals(records: DataFrame, files: DataFrame, ledger_path: str,
     """
     spark = records.sparkSession
 
+    exact, rest = exact_and_rest(F.col("dy"))
+
     def fold(changed: DataFrame, batch_id: int) -> None:
         per_month = monthly_changes(changed).groupBy("ds").agg(
-            F.sum(F.col("dy").cast("decimal(38,12)")).alias("dy"), F.sum("dn").alias("dn")
+            F.sum(exact).alias("dy"), F.sum(rest).alias("dy_rest"), F.sum("dn").alias("dn")
         )
         _write_batch(per_month, ledger_path, batch_id)
         ledger = spark.read.parquet(ledger_path).where(F.col(BATCH_COLUMN) <= batch_id)
         totals = ledger.groupBy("ds").agg(
-            F.sum("dy").cast("double").alias("y"), F.sum("dn").cast("bigint").alias("n_lines")
+            (F.coalesce(F.sum("dy").cast("double"), F.lit(0.0)) + F.coalesce(F.sum("dy_rest"), F.lit(0.0))).alias("y"),
+            F.sum("dn").cast("bigint").alias("n_lines")
         ).where(F.col("n_lines") > 0)
         _write_batch(totals, totals_path, batch_id)
 
