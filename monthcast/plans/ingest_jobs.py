@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from monthcast.operators import ingest as ops
 from monthcast.sources.landed import read_landed_files, read_order_lines
-from monthcast.sources.tables import read_slotted, replace_slotted, replace_table, table_path
+from monthcast.sources.tables import read_current, publish_version, replace_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -127,18 +127,18 @@ def upsert_order_facts(spark: SparkSession, folder: str) -> DataFrame:
     whose date is unusable, which hide the row_id). Each run merges the
     landed records into it; a later landing replaces its row, never adds a
     second one, and re-running with the same records changes nothing. The
-    stored table has two slots, so the merge reads one and writes the other.
+    stored table keeps its versions, so the merge reads one and writes the next.
     """
     lines, files = _inputs(spark, folder)
     landed = ops.landed_versions(lines, files)
     target = table_path(spark, folder, "current_versions")
-    current = read_slotted(spark, target, landed.schema)
+    current = read_current(spark, target, landed.schema)
     if current is None:
         current = spark.createDataFrame([], landed.schema)
-    result = replace_slotted(ops.merge_versions(current, landed), target)
+    result = publish_version(ops.merge_versions(current, landed), target)
     if not result.ok:
         raise LoadCountMismatch(f"current versions wrote {result.actual} of {result.expected} rows")
-    return ops.facts_of(read_slotted(spark, target))
+    return ops.facts_of(read_current(spark, target))
 
 
 def profile_order_facts(spark: SparkSession, folder: str) -> DataFrame:

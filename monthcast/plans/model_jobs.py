@@ -1,15 +1,15 @@
 """Jobs over the model table, and jobs that fit, score and publish models.
 
 Stored models live in ``forecast_models`` of the input folder; models fitted
-by these jobs are appended to the workspace's model table with a new
-``fitted_at``, so the newest fit of a series replaces older ones for scoring
-while the history stays. Published reports replace the workspace's report
+by these jobs go to the workspace's model table, one row per series: a new fit
+replaces the series' earlier one. Published reports replace the workspace's report
 table and are counted after writing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -152,9 +152,9 @@ def standardize_regressors(spark: SparkSession, folder: str) -> DataFrame:
     return fitting.standardize_regressors(_sub_category_features(spark, folder), ["sub_category"])
 
 
-def _stamp(fits: DataFrame, keys: Sequence[str], level: str) -> tuple[DataFrame, dt.datetime]:
+def _stamp(fits: DataFrame, keys: Sequence[str], level: str) -> DataFrame:
     """Give fitted rows their series identity, a fit time and a model id."""
-    fitted_at = dt.datetime.now()
+    fitted_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     value = F.col(keys[0]).cast("string") if keys else F.lit(None).cast("string")
     stamped = fits.select(
         F.lit(level).alias("series_level"), value.alias("series_value"),
@@ -162,26 +162,17 @@ def _stamp(fits: DataFrame, keys: Sequence[str], level: str) -> tuple[DataFrame,
         *[c for c in fits.columns if c not in keys],
     )
     model_id = F.abs(F.xxhash64("series_level", "series_value", "fitted_at"))
-    return stamped.withColumn("model_id", model_id), fitted_at
+    return stamped.withColumn("model_id", model_id)
 
 
 def _save_models(spark: SparkSession, folder: str, fits: DataFrame, keys: Sequence[str],
                  level: str) -> DataFrame:
-    """Append fitted models to the model table and read back this run's rows.
+    """Store fitted models in place of the series' earlier ones.
 
-    The model table keeps every fit; the newest ``fitted_at`` of a series is
-    its current model, so this run's fits replace earlier ones for scoring.
-    Reading back means the fit runs once and later steps score the stored
-    coefficients.
+    Returns the stored rows, so the fit runs once and later steps score the
+    stored coefficients.
     """
-    stamped, fitted_at = _stamp(fits, keys, level)
-    target = table_path(spark, folder, "models")
-    save_models(stamped, target)
-    stored = load_models(spark, target)
-    this_run = (F.col("fitted_at") == F.lit(fitted_at).cast("timestamp_ntz")) & (
-        F.col("series_level") == level
-    )
-    return stored.where(this_run)
+    return save_models(_stamp(fits, keys, level), table_path(spark, folder, "models"))
 
 
 FIT_COLUMNS = [part.strip().split(" ")[0] for part in fitting.FIT_FIELDS.split(", ")]
@@ -221,8 +212,8 @@ def evaluate(series: DataFrame, keys: Sequence[str], level: str, spark: SparkSes
     labelled = sops.with_calendar(pos).select(
         sid, "ds", "y", "year", "month", "quarter", label.alias("split")
     )
-    stage = table_path(spark, folder, f"evaluation/{level}")
-    labelled.write.mode("overwrite").parquet(stage)
+    stage = table_path(spark, folder, f"evaluation/{level}-{uuid.uuid4().hex}")
+    labelled.write.parquet(stage)
     labelled = spark.read.parquet(stage)
     split = labelled.where(F.col("split") != "warmup")
     is_train = F.col("split") == "train"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from monthcast.operators import reports as ops
 from monthcast.sources.landed import read_forecast_reports
-from monthcast.sources.tables import read_slotted, replace_slotted, table_path
+from monthcast.sources.tables import read_current, publish_version, table_path
 
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,18 +24,18 @@ def current_published_report(spark: SparkSession, folder: str) -> DataFrame:
     The stored current report and the history are merged by series: each
     series keeps the rows of its latest run only, so a newer run replaces
     that series' rows (months it no longer publishes disappear) and other
-    series stay as they are. The stored table has two slots, so the merge
+    series stay as they are. The stored table keeps its versions, so the merge
     reads one and writes the other.
     """
     history = read_forecast_reports(spark, folder)
     target = table_path(spark, folder, "current_report")
-    stored = read_slotted(spark, target, history.schema)
+    stored = read_current(spark, target, history.schema)
     if stored is None:
         stored = spark.createDataFrame([], history.schema)
-    result = replace_slotted(ops.current_report(stored.unionByName(history)), target)
+    result = publish_version(ops.current_report(stored.unionByName(history)), target)
     if not result.ok:
         raise RuntimeError(f"current report wrote {result.actual} of {result.expected} rows")
-    return read_slotted(spark, target)
+    return read_current(spark, target)
 
 
 def relabel_report_type(spark: SparkSession, folder: str) -> DataFrame:

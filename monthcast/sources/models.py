@@ -2,20 +2,44 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from monthcast.operators.models import MODEL_COLUMNS, MODEL_SCHEMA
+from monthcast.sources.tables import publish_version, read_current
 
 
-def save_models(models: DataFrame, path: str) -> None:
-    """Append fitted model rows to the model table at ``path``.
+def save_models(models: DataFrame, path: str) -> DataFrame:
+    """Put fitted models in the model table at ``path``, one row per series.
 
-    Older fits stay; the newest ``fitted_at`` of a series is its current
-    model (see :func:`monthcast.operators.models.current_models`).
+    A series' earlier model is replaced; other series keep theirs. Returns
+    the stored rows of the series in ``models``, which stay readable when
+    later runs replace them. The fit runs once, for the write.
     """
-    models.select(*MODEL_COLUMNS).write.mode("append").parquet(path)
+    spark = models.sparkSession
+    fresh = f"{path}/fits-{uuid.uuid4().hex}"
+    models.select(*MODEL_COLUMNS).write.parquet(fresh)
+    fitted = spark.read.schema(MODEL_SCHEMA).parquet(fresh)
+    earlier = read_current(spark, path, MODEL_SCHEMA)
+    table = fitted
+    if earlier is not None:
+        same = earlier["series_level"].eqNullSafe(fitted["series_level"]) & earlier["series_value"].eqNullSafe(
+            fitted["series_value"]
+        )
+        table = earlier.join(fitted, same, "left_anti").unionByName(fitted)
+    publish_version(table, path)
+    return fitted
 
 
 def load_models(spark: SparkSession, path: str) -> DataFrame:
-    """Read the model table at ``path``; a missing table is an error."""
+    """Read a delivered model table at ``path``; a missing table is an error."""
     return spark.read.schema(MODEL_SCHEMA).parquet(path)
+
+
+def load_fitted_models(spark: SparkSession, path: str) -> DataFrame:
+    """Read the model table that ``save_models`` keeps at ``path``."""
+    models = read_current(spark, path, MODEL_SCHEMA)
+    if models is None:
+        raise FileNotFoundError(f"no model table at {path}")
+    return models

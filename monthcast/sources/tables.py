@@ -16,7 +16,6 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,41 +102,45 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-_SLOTS = ("a", "b")
+def _versions(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """Names of the folders below ``path`` that match a Hadoop glob pattern."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, pattern)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status.getPath() for status in fs.globStatus(folder) or []]
+    return sorted((f.getParent() if "/" in pattern else f).getName() for f in found)
 
 
-def _current_slot(spark: SparkSession, path: str) -> str | None:
-    try:
-        row = spark.read.parquet(f"{path}/_current").first()
-    except AnalysisException:
-        return None
-    return row["slot"] if row else None
+def _current_version(spark: SparkSession, path: str) -> str | None:
+    marked = _versions(spark, path, "current-*/_SUCCESS")
+    if marked:
+        return marked[-1].removeprefix("current-")
+    if len(_versions(spark, path, "data-*")) > 1:
+        raise RuntimeError(f"{path} holds data of several versions but none is marked as current")
+    return None
 
 
-def read_slotted(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The current contents of a two-slot table, or None before its first write."""
-    slot = _current_slot(spark, path)
-    if slot is None:
+def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The current version of a versioned table, or None before its first write."""
+    version = _current_version(spark, path)
+    if version is None:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{path}/{slot}")
+    return reader.parquet(f"{path}/data-{version}")
 
 
-def replace_slotted(df: DataFrame, path: str) -> WriteResult:
-    """Write ``df`` as the new contents of a two-slot table at ``path``.
+def publish_version(df: DataFrame, path: str) -> WriteResult:
+    """Write ``df`` as the next version of the versioned table at ``path``.
 
-    A table that is merged with its own previous contents cannot be
-    overwritten in place while it is being read. It keeps two slots: the new
-    contents go to the slot not currently read, and a one-row pointer is
-    switched afterwards. A job that fails before the switch leaves the
-    previous contents current; each merge writes its data once.
+    Every version has a folder of its own, and a marker folder written after
+    it makes it current. Nothing is ever overwritten: a job that fails leaves
+    the version before current, and results read from earlier versions stay
+    readable. Old versions are for the caller's retention rules to expire.
     """
-    spark = df.sparkSession
-    current = _current_slot(spark, path)
-    target = _SLOTS[1] if current == _SLOTS[0] else _SLOTS[0]
-    result = replace_table(df, f"{path}/{target}")
+    current = _current_version(df.sparkSession, path)
+    number = int(current.split("-")[0]) + 1 if current else 0
+    version = f"{number:09d}-{uuid.uuid4().hex[:8]}"
+    result = replace_table(df, f"{path}/data-{version}")
     if result.ok:
-        spark.createDataFrame([(target,)], "slot string").write.mode("overwrite").parquet(
-            f"{path}/_current"
-        )
+        marker = df.sparkSession.createDataFrame([(version,)], "version string")
+        marker.write.parquet(f"{path}/current-{version}")
     return result
