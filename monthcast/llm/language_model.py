@@ -42,6 +42,10 @@ _SHARDS = (
 )
 
 
+#: Places take most of a shard's room and shrink to less than half.
+_CODEC = "zstd"
+
+
 @dataclass
 class Vocabulary:
     """Corpus counts: all training tokens and words, the frequent words in
@@ -93,11 +97,14 @@ class LogBilinear:
     def predicted(self, before: np.ndarray) -> np.ndarray:
         return np.einsum("bcd,cd->bd", self.context[before], self.weighing)
 
-    def log_shares(self, before: np.ndarray) -> np.ndarray:
-        """Normalised log-probability of every class after each context."""
-        scores = self.predicted(before) @ self.output.T + self.bias
-        scores -= scores.max(1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    def log_share(self, before: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Log-probability of each target after its context, over all classes."""
+        scores = self.predicted(before) @ self.output.T
+        scores += self.bias
+        own, top = scores[np.arange(target.size), target], scores.max(1)
+        scores -= top[:, None]
+        np.exp(scores, out=scores)
+        return own - top - np.log(scores.sum(1))
 
     def train(self, before: np.ndarray, target: np.ndarray, shares: np.ndarray, seed: int) -> None:
         """One pass of noise-contrastive estimation, adaptive step sizes.
@@ -153,7 +160,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     whole(ids[rows], pa.int64()),
                     whole(train[rows], pa.bool_()),
                     binary_column([words.first.astype("<i4").tobytes()]),
-                    binary_column([places.astype("<i4").tobytes()]),
+                    binary_column([pa.compress(places.astype("<i4").tobytes(), _CODEC, asbytes=True)]),
                     whole(distinct.view(np.int64), pa.int64()),
                     whole(endings.astype(np.int32), pa.int32()),
                     whole(counts.astype(np.int32), pa.int32()),
@@ -185,12 +192,11 @@ def _vocabulary(totals: DataFrame, n_texts: int) -> Vocabulary:
 class _Shard:
     """A shard's tokens in a row: each text's words, then its end."""
 
-    def __init__(self, batch: pa.RecordBatch, i: int, vocabulary: Vocabulary):
+    def __init__(self, batch: pa.RecordBatch, i: int, classes: np.ndarray):
         column = lambda name: batch.column(batch.schema.get_field_index(name))[i]
         first = np.frombuffer(column("first").as_buffer(), "<i4")
-        places = np.frombuffer(column("places").as_buffer(), "<i4")
-        words = column("words").values.to_numpy().view(np.uint64)
-        classes = vocabulary.classes(words, column("endings").values.to_numpy())
+        places = pa.decompress(column("places").as_buffer(), 4 * int(first[-1]), _CODEC)
+        places = np.frombuffer(places, "<i4")
         self.doc_ids, self.train = column("doc_ids").values, column("train").values
         self.places = np.insert(places, first[1:], -1)
         self.text = np.repeat(np.arange(first.size - 1), np.diff(first) + 1)
@@ -209,7 +215,9 @@ def _trained(model: LogBilinear, vocabulary: Vocabulary, shares: np.ndarray, ste
         own, examples = model.unpacked(model.packed()), 0
         for batch in batches:
             for i in range(batch.num_rows):
-                shard = _Shard(batch, i, vocabulary)
+                words, endings = (batch.column(batch.schema.get_field_index(c))[i].values for c in ("words", "endings"))
+                classes = vocabulary.classes(words.to_numpy().view(np.uint64), endings.to_numpy())
+                shard = _Shard(batch, i, classes)
                 learnt = np.flatnonzero(shard.train.to_numpy(zero_copy_only=False)[shard.text])
                 at = learnt[(step * STRIDE // ROUNDS) % STRIDE :: STRIDE]
                 own.train(shard.before(at), shard.classes[at], shares, step)
@@ -255,16 +263,17 @@ def _scored(model: LogBilinear, vocabulary: Vocabulary):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                shard = _Shard(batch, i, vocabulary)
-                totals = batch.column(batch.schema.get_field_index("totals"))[i].values.to_numpy()
+                totals, kinds = (
+                    batch.column(batch.schema.get_field_index(c))[i].values.to_numpy() for c in ("totals", "classes")
+                )
+                shard = _Shard(batch, i, kinds)
                 counts = np.append(totals, vocabulary.n_texts)[shard.places]
                 classes = shard.classes
                 share = (counts + 1) / (vocabulary.class_counts[classes] + vocabulary.class_sizes[classes] + 1)
                 score = np.log(np.where(classes <= END_CLASS, 1.0, share))
                 for at in range(0, classes.size, 2048):
                     rows = np.arange(at, min(at + 2048, classes.size))
-                    shares = model.log_shares(shard.before(rows))
-                    score[rows] += shares[np.arange(rows.size), classes[rows]]
+                    score[rows] += model.log_share(shard.before(rows), classes[rows])
                 n = len(shard.doc_ids)
                 total = lambda values: np.bincount(shard.text, values, n)
                 yield pa.RecordBatch.from_arrays(
@@ -305,15 +314,28 @@ def text_log_probabilities(documents: DataFrame) -> DataFrame:
     n_texts = shards.agg(F.sum(F.size(F.filter("train", lambda x: x)))).first()[0] or 0
     vocabulary = _vocabulary(totals, n_texts)
     model = _fitted(shards, vocabulary)
-    # each shard gets the totals of its own words, in its own order
+    # each shard gets the totals and classes of its own words, in its own order
+    named = documents.sparkSession.createDataFrame(
+        list(zip(vocabulary.frequent.view(np.int64).tolist(), vocabulary.frequent_class.tolist())),
+        "frequent long, own_class int",
+    )
+    kind = F.coalesce("own_class", F.col("ending") + END_CLASS + 1).cast("int").alias("kind")
+    totals = totals.join(F.broadcast(named), F.col("word") == F.col("frequent"), "left").select("word", "total", kind)
+    in_order = F.array_sort(F.collect_list(F.struct("place", "total", "kind")))
     own = (
         words.select("shard", "place", "words")
         .join(totals, F.col("words") == F.col("word"))
         .groupBy(F.col("shard").alias("own"))
-        .agg(F.array_sort(F.collect_list(F.struct("place", "total"))).getField("total").alias("totals"))
+        .agg(in_order.alias("found"))
+        .select("own", F.col("found.total").alias("totals"), F.col("found.kind").alias("classes"))
+    )
+    complete = shards.select("shard", "doc_ids", "train", "first", "places").join(own, F.col("shard") == F.col("own"), "left")
+    complete = complete.withColumns(
+        {
+            "totals": F.coalesce("totals", F.array().cast("array<long>")),
+            "classes": F.coalesce("classes", F.array().cast("array<int>")),
+        }
     )
-    complete = shards.drop("counts").join(own, F.col("shard") == F.col("own"), "left")
-    complete = complete.withColumn("totals", F.coalesce("totals", F.array().cast("array<long>")))
     schema = "doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double"
     return complete.mapInArrow(_scored(model, vocabulary), schema).withColumn(
         "train_tokens", F.lit(vocabulary.n_tokens).cast("long")
