@@ -163,6 +163,34 @@ def accepted_typed(lines: DataFrame, files: DataFrame) -> DataFrame:
     return typed(semi)
 
 
+def accepted_exports(files: DataFrame) -> DataFrame:
+    """CSV texts (with their ``header``) that hold the required names and
+    whose names stay distinct when normalized."""
+    names = F.transform("header", normalize_name_expr)
+    required = [F.array_contains("header", n) for n in REQUIRED_HEADER_NAMES]
+    distinct = F.size(F.array_distinct(names)) == F.size(names)
+    return files.where(required[0] & required[1] & distinct)
+
+
+def export_lines(records: DataFrame) -> DataFrame:
+    """Typed records from the ``header`` and ``fields`` of CSV texts.
+
+    Each value goes to the column of its normalized header name; columns that
+    a file lacks are null, names that the fact table lacks are ignored.
+    """
+    names = F.transform("header", normalize_name_expr)
+    text = ("order_date", "sales")
+    from_file = {"source_file": "file_name", "loaded_at": "landed_at"}
+    cols = []
+    for name, dtype in CLEAN_COLUMNS:
+        if name in from_file:
+            cols.append(F.col(from_file[name]).alias(name))
+        else:
+            value = F.get("fields", (F.array_position(names, F.lit(name)) - 1).cast("int"))
+            cols.append((value if name in text else value.try_cast(dtype)).alias(name))
+    return typed(records.select(*cols))
+
+
 def clean_orders(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The clean fact table: accepted, dated records with amounts typed.
 

@@ -143,7 +143,9 @@ def symmetric_quantile(weights: np.ndarray, probs: np.ndarray, scale: float, sig
     Z is standard normal; all are independent, so X is symmetric and its
     characteristic function is the product
     exp(-sigma^2 s^2 / 2) prod_i (1 - p_i + p_i / (1 + scale^2 w_i^2 s^2)).
-    The distribution function comes from the Gil-Pelaez inversion integral
+    With probability prod_i (1 - p_i) nothing changes and X is exactly normal.
+    That part is kept out of the integral, so the grid follows the size of
+    the changes however small sigma is. The distribution function comes from the Gil-Pelaez inversion integral
     (Simpson's rule on a grid fine enough for the oscillation at q), and
     Newton steps inside a bisection bracket solve F(q) = (1 + level) / 2.
     """
@@ -154,26 +156,30 @@ def symmetric_quantile(weights: np.ndarray, probs: np.ndarray, scale: float, sig
         return z * sigma
     var = sigma**2 + float(np.sum(p * 2.0 * scale**2 * w**2))
     sd = math.sqrt(var)
-    sig = max(sigma, 1e-6 * sd)
+    still = float(np.prod(1.0 - p))
+    # what smooths the part with changes: noise far below their size is not resolved
+    sig = max(sigma, 0.005 * sd)
     q_max = 12.0 * sd
     s_max = 9.0 / sig
     step = 2.0 * math.pi / (32.0 * q_max)
-    n = int(min(max(math.ceil(s_max / step), 2000), 400_000))
+    n = max(math.ceil(s_max / step), 2000)
     n += n % 2
     s = np.linspace(0.0, s_max, n + 1)
-    log_phi = -0.5 * (sig * s) ** 2
+    phi = np.ones(n + 1)
     for wi, pi in zip(w, p):
-        log_phi += np.log1p(-pi + pi / (1.0 + (scale * wi * s) ** 2))
+        phi *= 1.0 - pi + pi / (1.0 + (scale * wi * s) ** 2)
+    phi = (phi - still) * np.exp(-0.5 * (sig * s) ** 2)
     coef = np.ones(n + 1)
     coef[1:-1:2], coef[2:-1:2] = 4.0, 2.0
-    kernel = np.exp(log_phi) * coef * (s_max / n) / 3.0 / math.pi
+    kernel = phi * coef * (s_max / n) / 3.0 / math.pi
     target = (1.0 + level) / 2.0
+    noise = NormalDist(0.0, max(sigma, 1e-12 * sd))
 
     def cdf(q):
-        return 0.5 + float(np.sum(kernel * q * np.sinc(s * q / math.pi)))
+        return still * noise.cdf(q) + 0.5 * (1.0 - still) + float(np.sum(kernel * q * np.sinc(s * q / math.pi)))
 
     def pdf(q):
-        return float(np.sum(kernel * np.cos(s * q)))
+        return still * noise.pdf(q) + float(np.sum(kernel * np.cos(s * q)))
 
     lo, hi = 0.0, q_max
     q = min(max(z * sd, 1e-12), q_max)

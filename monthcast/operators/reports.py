@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from monthcast.functions.calendar import months_between_starts
 from monthcast.operators.ranking import global_row_number
 
 SERIES = ("series_level", "series_value")
@@ -271,3 +272,35 @@ def accuracy_ranking(metrics: DataFrame) -> DataFrame:
             "share_of_level"
         ),
     )
+
+
+def accuracy_by_lead(history: DataFrame) -> DataFrame:
+    """Error, bias and share inside the bounds of forecasts, by months ahead.
+
+    Counts the months that a run forecast before their sales were known and
+    that the series' latest run knows. All windows share the shuffle on the
+    series.
+    """
+    rows = history.dropDuplicates([*SERIES, "run_id", "Date"])
+    run = Window.partitionBy(*SERIES, "run_id")
+    rows = rows.withColumns(
+        {
+            "_known_to": F.max(F.when(_a().isNotNull(), F.col("Date"))).over(run),
+            "_latest": F.max(F.struct("published_at", "run_id")).over(_series_window())["run_id"],
+        }
+    )
+    known = F.max(F.when(F.col("run_id") == F.col("_latest"), _a()))
+    rows = rows.withColumn("_actual", known.over(Window.partitionBy(*SERIES, "Date")))
+    outcomes = rows.where((F.col("Date") > F.col("_known_to")) & _f().isNotNull() & F.col("_actual").isNotNull())
+    miss = F.col("_actual") - _f()
+    low, high = F.col("Forecast_Lower_Bound"), F.col("Forecast_Upper_Bound")
+    per_lead = outcomes.groupBy(
+        *SERIES, months_between_starts(F.col("_known_to"), F.col("Date")).cast("int").alias("lead")
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.abs(miss)).alias("mae"),
+        F.avg(miss).alias("bias"),
+        F.count_if(low.isNotNull() & high.isNotNull()).alias("n_bounds"),
+        F.count_if((low <= F.col("_actual")) & (F.col("_actual") <= high)).alias("n_inside"),
+    )
+    return per_lead.withColumn("coverage", F.when(F.col("n_bounds") > 0, F.col("n_inside") / F.col("n_bounds")))

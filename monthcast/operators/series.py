@@ -155,6 +155,36 @@ def rolling_stats(
     return series.withColumns(cols)
 
 
+def change_drivers(monthly: DataFrame, total: DataFrame, item: str, k: int = 10) -> DataFrame:
+    """The ``k`` items that moved each month most against the year before.
+
+    ``monthly`` holds ``item, ds, y`` (months without facts may be absent),
+    ``total`` the gap-free series of all items. Changes are ranked by size at
+    six decimals, ties by item (null first); items without a change are left
+    out. Each item's month counts in its own month and in the one a year
+    later, so no join of items is needed, and only the leaders of each
+    partition are shuffled for the ranking.
+    """
+    sides = F.array(
+        F.struct(F.col("ds").alias("ds"), F.col("y").alias("y"), F.lit(0.0).alias("prior")),
+        F.struct(F.add_months("ds", 12).alias("ds"), F.lit(0.0).alias("y"), F.col("y").alias("prior")),
+    )
+    both = monthly.select(item, F.explode(sides).alias("_s")).groupBy("_s.ds", item).agg(
+        F.sum("_s.y").alias("y"), F.sum("_s.prior").alias("y_prior_year")
+    )
+    changes = both.withColumn("change", F.col("y") - F.col("y_prior_year"))
+    size = F.abs(F.round("change", 6))
+    largest = Window.partitionBy("ds").orderBy(size.desc(), F.col(item).asc_nulls_first())
+    ranked = changes.where(size != 0).withColumn("rank", F.row_number().over(largest)).where(F.col("rank") <= k)
+    totals = lag_features(total, lags=(12,), name="_prior").where(F.col("_prior").isNotNull()).select(
+        "ds", (F.col("y") - F.col("_prior")).alias("total_change")
+    )
+    share = F.when(F.round("total_change", 6) != 0, F.col("change") / F.col("total_change"))
+    return ranked.join(totals, "ds").select(
+        "ds", "rank", item, "y", "y_prior_year", "change", "total_change", share.alias("share")
+    )
+
+
 def with_calendar(series: DataFrame, ds: str = "ds", labels: bool = False) -> DataFrame:
     """Add year, month and quarter (and optionally the text labels)."""
     cols = calendar_parts(ds)

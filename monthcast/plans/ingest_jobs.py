@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from monthcast.operators import ingest as ops
-from monthcast.sources.landed import read_landed_files, read_order_lines
+from monthcast.sources.csv import csv_text_records, with_csv_header
+from monthcast.sources.landed import read_landed_files, read_order_exports, read_order_lines
 from monthcast.sources.tables import read_current, publish_version, replace_table, table_path
 
 log = logging.getLogger(__name__)
@@ -60,6 +61,25 @@ def ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines, files = _inputs(spark, folder)
     staged = ops.accepted_typed(ops.normalize_columns(lines), files)
+    return _load_clean(spark, folder, staged, "clean_orders")
+
+
+def ingest_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean load straight from raw CSV exports, under the same rules.
+
+    Files that lack an exact required name, or whose names collide when
+    normalized, are left out as a whole.
+    """
+    exports = ops.accepted_exports(with_csv_header(read_order_exports(spark, folder)))
+    return _load_clean(spark, folder, ops.export_lines(csv_text_records(exports)), "clean_exports")
+
+
+def _load_clean(spark: SparkSession, folder: str, staged: DataFrame, name: str) -> DataFrame:
+    """Write typed records as the next version of a clean fact table.
+
+    The version before stays current until the new one is complete and
+    counted. The load's counts are logged and stored as ``<name>_report``.
+    """
     obs = Observation(f"clean_load_{uuid.uuid4().hex}")
     watched = staged.observe(
         obs,
@@ -70,24 +90,21 @@ def ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
         ),
     )
     clean = ops.to_clean_columns(watched.where(F.col("order_ts").isNotNull()))
-    target = table_path(spark, folder, "clean_orders")
-    clean.write.mode("overwrite").parquet(target)
+    target = table_path(spark, folder, name)
+    result = publish_version(clean, target)
     counts = obs.get
-    produced = int(counts["rows"]) - int(counts["bad_dates"])
-    written = spark.read.parquet(target)
-    landed = written.count()
     log.info(
         "clean load: %s records, %s bad dates, %s bad amounts, %s written",
-        counts["rows"], counts["bad_dates"], counts["bad_amounts"], landed,
+        counts["rows"], counts["bad_dates"], counts["bad_amounts"], result.actual,
     )
-    if landed != produced:
-        raise LoadCountMismatch(f"produced {produced} rows but the table holds {landed}")
+    if not result.ok:
+        raise LoadCountMismatch(f"produced {result.expected} rows but the table holds {result.actual}")
     report = spark.createDataFrame(
-        [(int(counts["rows"]), int(counts["bad_dates"]), int(counts["bad_amounts"]), landed)],
+        [(int(counts["rows"]), int(counts["bad_dates"]), int(counts["bad_amounts"]), result.actual)],
         "rows bigint, bad_dates bigint, bad_amounts bigint, kept bigint",
     )
-    report.write.mode("overwrite").parquet(table_path(spark, folder, "clean_orders_report"))
-    return written
+    publish_version(report, f"{target}_report")
+    return read_current(spark, target)
 
 
 def quarantine_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Stored models live in ``forecast_models`` of the input folder; models fitted
 by these jobs go to the workspace's model table, one row per series: a new fit
-replaces the series' earlier one. Published reports replace the workspace's report
-table and are counted after writing.
+replaces the series' earlier one. Published reports become the current version of the
+workspace's report table and are counted after writing.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthcast.functions.parsing import series_key
@@ -20,8 +20,9 @@ from monthcast.operators import fitting
 from monthcast.operators import models as mops
 from monthcast.operators import series as sops
 from monthcast.plans import series_jobs
+from monthcast.plans.ingest_jobs import upsert_order_facts
 from monthcast.sources.models import load_models, save_models
-from monthcast.sources.tables import replace_table, table_path
+from monthcast.sources.tables import publish_version, read_current, table_path
 
 SERIES = ["series_level", "series_value"]
 HORIZON = 12
@@ -108,10 +109,10 @@ def forecast_overlay(spark: SparkSession, folder: str) -> DataFrame:
 
 def _write_report(spark: SparkSession, folder: str, report: DataFrame, name: str) -> DataFrame:
     target = table_path(spark, folder, name)
-    result = replace_table(report, target)
+    result = publish_version(report, target)
     if not result.ok:
         raise PublishCountMismatch(f"{name} wrote {result.actual} of {result.expected} rows")
-    return spark.read.parquet(target)
+    return read_current(spark, target)
 
 
 def publish_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,15 +153,18 @@ def standardize_regressors(spark: SparkSession, folder: str) -> DataFrame:
     return fitting.standardize_regressors(_sub_category_features(spark, folder), ["sub_category"])
 
 
-def _stamp(fits: DataFrame, keys: Sequence[str], level: str) -> DataFrame:
-    """Give fitted rows their series identity, a fit time and a model id."""
-    fitted_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+def _identified(fits: DataFrame, keys: Sequence[str], level: str) -> DataFrame:
+    """Give fitted rows the series columns of the model table."""
     value = F.col(keys[0]).cast("string") if keys else F.lit(None).cast("string")
-    stamped = fits.select(
-        F.lit(level).alias("series_level"), value.alias("series_value"),
-        F.lit(fitted_at).cast("timestamp_ntz").alias("fitted_at"),
-        *[c for c in fits.columns if c not in keys],
+    return fits.select(
+        F.lit(level).alias("series_level"), value.alias("series_value"), *[c for c in fits.columns if c not in keys]
     )
+
+
+def _stamp(fits: DataFrame) -> DataFrame:
+    """Give fitted rows a fit time and a model id."""
+    fitted_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamped = fits.withColumn("fitted_at", F.lit(fitted_at).cast("timestamp_ntz"))
     model_id = F.abs(F.xxhash64("series_level", "series_value", "fitted_at"))
     return stamped.withColumn("model_id", model_id)
 
@@ -172,7 +176,26 @@ def _save_models(spark: SparkSession, folder: str, fits: DataFrame, keys: Sequen
     Returns the stored rows, so the fit runs once and later steps score the
     stored coefficients.
     """
-    return save_models(_stamp(fits, keys, level), table_path(spark, folder, "models"))
+    return save_models(_stamp(_identified(fits, keys, level)), table_path(spark, folder, "models"))
+
+
+def _labelled_months(spark: SparkSession, folder: str, series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Months of every series as warm-up, train or test, with calendar parts.
+
+    Stored as a table: fit, scoring and report all read it, so the facts are
+    merged and summed a single time, and the lineage is cut there.
+    """
+    pos = sops.positions(series.select(*keys, "ds", "y"), keys)
+    label = F.when(F.col("n_fwd") <= 12, F.lit("warmup")).otherwise(sops.split_label(F.col("n_back"), HORIZON))
+    labelled = sops.with_calendar(pos).select(*keys, "ds", "y", "year", "month", "quarter", label.alias("split"))
+    return _staged(spark, folder, labelled, "labelled")
+
+
+def _staged(spark: SparkSession, folder: str, rows: DataFrame, name: str) -> DataFrame:
+    """Write rows that a job reads several times to a folder of their own."""
+    stage = table_path(spark, folder, f"stages/{name}-{uuid.uuid4().hex}")
+    rows.write.parquet(stage)
+    return spark.read.schema(rows.schema).parquet(stage)
 
 
 FIT_COLUMNS = [part.strip().split(" ")[0] for part in fitting.FIT_FIELDS.split(", ")]
@@ -202,19 +225,7 @@ def evaluate(series: DataFrame, keys: Sequence[str], level: str, spark: SparkSes
         raise ValueError("evaluate takes at most one series key column")
     sid = "series_value"
     ident = F.col(keys[0]).cast("string") if keys else F.lit(None).cast("string")
-    # Label every month once (warm-up, train or test) and keep the labelled
-    # series as a table: the fit and the scoring both read it, so the facts
-    # are merged and summed a single time, and the lineage is cut there.
-    pos = sops.positions(series.select(ident.alias(sid), "ds", "y"), [sid])
-    label = F.when(F.col("n_fwd") <= 12, F.lit("warmup")).otherwise(
-        sops.split_label(F.col("n_back"), HORIZON)
-    )
-    labelled = sops.with_calendar(pos).select(
-        sid, "ds", "y", "year", "month", "quarter", label.alias("split")
-    )
-    stage = table_path(spark, folder, f"evaluation/{level}-{uuid.uuid4().hex}")
-    labelled.write.parquet(stage)
-    labelled = spark.read.parquet(stage)
+    labelled = _labelled_months(spark, folder, series.select(ident.alias(sid), "ds", "y"), [sid])
     split = labelled.where(F.col("split") != "warmup")
     is_train = F.col("split") == "train"
     spans = split.groupBy(sid).agg(
@@ -278,18 +289,82 @@ def train_and_evaluate_by_customer(spark: SparkSession, folder: str) -> DataFram
 
 def refit_and_publish_by_sub_category(spark: SparkSession, folder: str) -> DataFrame:
     """Fit fresh sub-category models and publish each series' report."""
-    feats = _sub_category_features(spark, folder).select(
-        "sub_category", F.col("order_date").alias("ds"), F.col("total_monthly_sales").alias("y"),
-        "year", "month", "quarter", "split",
-    )
-    fits = fitting.fit_models(feats, ["sub_category"])
+    months = series_jobs.monthly_sales_by_sub_category(spark, folder).drop("n_lines")
+    labelled = _labelled_months(spark, folder, months, ["sub_category"])
+    fits = fitting.fit_models(labelled.where(F.col("split") != "warmup"), ["sub_category"])
     stored = _save_models(spark, folder, fits, ["sub_category"], "sub_category")
     forecast = mops.prediction_intervals(stored, PUBLISH_PERIODS)
-    actuals = series_jobs.monthly_sales_by_sub_category(spark, folder).select(
-        F.lit("sub_category").alias("series_level"), F.col("sub_category").alias("series_value"),
-        "ds", "y",
-    )
+    actuals = _identified(labelled.select("sub_category", "ds", "y"), ["sub_category"], "sub_category")
     report = mops.publish(forecast, actuals).drop("series_level").withColumnRenamed(
         "series_value", "sub_category"
     )
     return _write_report(spark, folder, report, "published_report_sub_category")
+
+
+def run_forecast_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """From landed records to the published report of every series, in one job.
+
+    Merges the landed records into the current facts, builds the total,
+    segment and sub-category series from them, fits and stores one model per
+    series, scores the last twelve months (table ``forecast_cycle_metrics``)
+    and publishes from the stored models. A series that is too short to fit
+    keeps its actual months without a forecast.
+    """
+    actuals = mops.level_actuals(upsert_order_facts(spark, folder), _stored_levels())
+    labelled = _labelled_months(spark, folder, actuals.withColumnRenamed("key", "series_value"), SERIES)
+    stored = save_models(_stamp(fitting.fit_models(labelled, SERIES)), table_path(spark, folder, "models"))
+    scored = mops.score(mops.future_frame(stored, HORIZON))
+    known = labelled.select("series_level", F.col("series_value").alias("key"), "ds", "y")
+    metrics = mops.holdout_metrics(stored, scored, known, HORIZON)
+    _write_report(spark, folder, metrics, "forecast_cycle_metrics")
+    report = mops.publish(mops.prediction_intervals(stored, PUBLISH_PERIODS), labelled.select(*SERIES, "ds", "y"))
+    return _write_report(spark, folder, report, "published_report_cycle")
+
+
+BACKTEST_START = "2015-01-01"
+BACKTEST_CUTOFFS = ("2016-12-01", "2017-12-01", "2018-12-01")
+
+
+def backtest_by_sub_category(
+    spark: SparkSession, folder: str, start: str = BACKTEST_START, cutoffs: Sequence[str] = BACKTEST_CUTOFFS
+) -> DataFrame:
+    """How the model would have forecast the year after each cutoff.
+
+    For every sub-category and cutoff the model sees the months from
+    ``start`` to the cutoff and forecasts the twelve after it. ``naive_*``
+    are the errors of repeating last year's month, ``skill`` the share of
+    that error which the model saves.
+    """
+    keys = ["sub_category", "cutoff"]
+    months = series_jobs.monthly_sales_by_sub_category(spark, folder).drop("n_lines")
+    months = sops.lag_features(months, ["sub_category"], lags=(12,), name="naive").fillna(0.0, ["naive"])
+    runs = months.withColumn("cutoff", F.explode(F.array(*[F.lit(c).cast("date") for c in cutoffs])))
+    ds, cutoff = F.col("ds"), F.col("cutoff")
+    split = F.when((ds > cutoff) & (ds <= F.add_months(cutoff, HORIZON)), "test").when(
+        (ds >= F.lit(start).cast("date")) & (ds <= cutoff), "train"
+    )
+    runs = sops.with_calendar(runs.withColumn("split", split).where(F.col("split").isNotNull()))
+    run = Window.partitionBy(*keys)
+    counted = runs.withColumns(
+        {f"n_{part}": F.count_if(F.col("split") == part).over(run).cast("int") for part in ("train", "test")}
+    )
+    counted = _staged(spark, folder, counted.where(F.col("n_test") > 0), "backtest")
+    fits = fitting.fit_models(counted.select(*keys, "ds", "y", *fitting.REGRESSORS, "split"), keys)
+    scored = mops.score(mops.future_frame(fits, HORIZON, keys)).where("is_future").select(
+        *[F.col(k).alias(f"_{k}") for k in keys], F.col("ds").alias("_ds"), "yhat"
+    )
+    test = counted.where(F.col("split") == "test")
+    same = [test[k].eqNullSafe(scored[f"_{k}"]) for k in keys] + [test["ds"] == scored["_ds"]]
+    miss, naive = F.col("y") - F.col("yhat"), F.col("y") - F.col("naive")
+    errors = test.join(scored, same, "left").groupBy(*keys, "n_train", "n_test").agg(
+        F.avg(F.abs(miss)).alias("mae"),
+        F.sqrt(F.avg(miss * miss)).alias("rmse"),
+        F.avg(F.abs(naive)).alias("naive_mae"),
+        F.sqrt(F.avg(naive * naive)).alias("naive_rmse"),
+    )
+    return errors.select(
+        *keys,
+        F.when(F.col("n_train") < 2, "too_short").otherwise("ok").alias("status"),
+        "n_train", "n_test", "mae", "rmse", "naive_mae", "naive_rmse",
+        F.when(F.col("naive_mae") != 0, 1 - F.col("mae") / F.col("naive_mae")).alias("skill"),
+    )

@@ -116,3 +116,8 @@ def holdout_metrics_from_reports(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_accuracy_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Series ranked within their level by holdout RMSE."""
     return ops.accuracy_ranking(ops.holdout_metrics(_current(spark, folder)))
+
+
+def forecast_accuracy_by_lead(spark: SparkSession, folder: str) -> DataFrame:
+    """How published forecasts fared once their months were known, by months ahead."""
+    return ops.accuracy_by_lead(read_forecast_reports(spark, folder))

@@ -170,3 +170,28 @@ SELECT series_level, series_value, rmse,
             THEN rmse / sum(rmse) OVER (PARTITION BY series_level) END AS share_of_level
 FROM ({HOLDOUT_METRICS_FROM_REPORTS_SQL}) WHERE rmse IS NOT NULL
 """
+
+FORECAST_ACCURACY_BY_LEAD_SQL = f"""
+WITH rows AS (
+  SELECT DISTINCT ON (series_level, series_value, run_id, Date) * FROM forecast_reports
+),
+known AS (
+  SELECT series_level, series_value, run_id, max(Date) AS known_to
+  FROM rows WHERE Actual_Sales IS NOT NULL GROUP BY ALL
+),
+outcomes AS (
+  SELECT r.series_level, r.series_value, c.Actual_Sales AS a, r.Forecasted_Sales AS f,
+         r.Forecast_Lower_Bound AS low, r.Forecast_Upper_Bound AS high,
+         CAST(date_diff('month', k.known_to, r.Date) AS INTEGER) AS lead
+  FROM rows r
+  JOIN known k ON r.series_level = k.series_level AND r.run_id = k.run_id
+    AND r.series_value IS NOT DISTINCT FROM k.series_value AND r.Date > k.known_to
+  JOIN ({CURRENT_REPORT_SQL}) c ON r.series_level = c.series_level AND r.Date = c.Date
+    AND r.series_value IS NOT DISTINCT FROM c.series_value
+  WHERE r.Forecasted_Sales IS NOT NULL AND c.Actual_Sales IS NOT NULL
+)
+SELECT series_level, series_value, lead, count(*) AS n, avg(abs(a - f)) AS mae, avg(a - f) AS bias,
+       count(low + high) AS n_bounds, count(*) FILTER (WHERE a BETWEEN low AND high) AS n_inside,
+       n_inside / nullif(n_bounds, 0) AS coverage
+FROM outcomes GROUP BY series_level, series_value, lead
+"""

@@ -186,3 +186,10 @@ def late_line_restatement(
 def monthly_sales_by_market(spark: SparkSession, folder: str) -> DataFrame:
     """One gap-free monthly series per ship-to market (trimmed, lower-cased)."""
     return keyed_series(spark, folder, market=series_key("market"))
+
+
+def yoy_change_drivers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ten products that moved each month's sales most against a year before."""
+    sold = facts(spark, folder).select("product_id", "order_date", "sales")
+    monthly = ops.monthly_sum(sold, "order_date", "sales", ["product_id"])
+    return ops.change_drivers(monthly, monthly_sales_total(spark, folder), "product_id", k)

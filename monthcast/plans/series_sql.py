@@ -195,3 +195,32 @@ WHERE abs(coalesce(a.total, 0.0) - coalesce(b.total, 0.0)) > 1e-6
 """
 
 MONTHLY_SALES_BY_MARKET_SQL = monthly_series_sql({"market": key_sql("market")})
+
+YOY_CHANGE_DRIVERS_SQL = f"""
+WITH total AS ({MONTHLY_SALES_TOTAL_SQL}),
+totals AS (
+  SELECT t.ds, t.y - p.y AS total_change
+  FROM total t JOIN total p ON p.ds = t.ds - INTERVAL 12 MONTH
+),
+monthly AS (
+  SELECT product_id, CAST(date_trunc('month', order_date) AS DATE) AS ds, sum(sales) AS y
+  FROM ({CURRENT_FACTS_SQL}) GROUP BY ALL
+),
+sides AS (
+  SELECT product_id, ds, y, 0.0 AS prior FROM monthly
+  UNION ALL
+  SELECT product_id, CAST(ds + INTERVAL 12 MONTH AS DATE), 0.0, y FROM monthly
+),
+changes AS (
+  SELECT ds, product_id, sum(y) AS y, sum(prior) AS y_prior_year, sum(y) - sum(prior) AS change
+  FROM sides GROUP BY ds, product_id
+)
+SELECT ds,
+       CAST(row_number() OVER (PARTITION BY ds ORDER BY abs(round(change, 6)) DESC,
+                               product_id ASC NULLS FIRST) AS INTEGER) AS rank,
+       product_id, y, y_prior_year, change, total_change,
+       CASE WHEN round(total_change, 6) <> 0 THEN change / total_change END AS share
+FROM changes JOIN totals USING (ds)
+WHERE round(change, 6) <> 0
+QUALIFY rank <= 10
+"""

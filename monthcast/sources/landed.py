@@ -21,6 +21,8 @@ LANDED_FILES_SCHEMA = (
     "header string, declared_rows bigint, byte_size bigint"
 )
 
+ORDER_EXPORTS_SCHEMA = "file_id bigint, file_name string, landed_at timestamp_ntz, content string"
+
 FORECAST_REPORTS_SCHEMA = (
     "run_id bigint, published_at timestamp_ntz, series_level string, series_value string, "
     "Date date, Forecasted_Sales double, Forecast_Lower_Bound double, "
@@ -46,3 +48,8 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_forecast_reports(spark: SparkSession, folder: str) -> DataFrame:
     """History of published actual-versus-forecast report rows."""
     return spark.read.schema(FORECAST_REPORTS_SCHEMA).parquet(_path(folder, "forecast_reports"))
+
+
+def read_order_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw CSV order exports, one whole file per row."""
+    return spark.read.schema(ORDER_EXPORTS_SCHEMA).parquet(_path(folder, "order_exports"))

@@ -38,6 +38,7 @@ CASES = [
     (series_jobs.build_features_by_sub_category, series_sql.BUILD_FEATURES_BY_SUB_CATEGORY_SQL, ["sub_category", "order_date"]),
     (series_jobs.build_features_by_customer, series_sql.BUILD_FEATURES_BY_CUSTOMER_SQL, ["customer_id", "order_date"]),
     (series_jobs.late_line_restatement, series_sql.LATE_LINE_RESTATEMENT_SQL, ["ds"]),
+    (series_jobs.yoy_change_drivers, series_sql.YOY_CHANGE_DRIVERS_SQL, ["ds", "rank"]),
 ]
 
 

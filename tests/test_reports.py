@@ -12,6 +12,7 @@ from tests.oracle import assert_matches, duck
 
 SERIES = ["series_level", "series_value"]
 CASES = [
+    (report_jobs.forecast_accuracy_by_lead, report_sql.FORECAST_ACCURACY_BY_LEAD_SQL, SERIES + ["lead"]),
     (report_jobs.current_published_report, report_sql.CURRENT_PUBLISHED_REPORT_SQL, SERIES + ["Date"]),
     (report_jobs.relabel_report_type, report_sql.RELABEL_REPORT_TYPE_SQL, ["run_id"] + SERIES + ["Date"]),
     (report_jobs.run_over_run_forecast_change, report_sql.RUN_OVER_RUN_FORECAST_CHANGE_SQL, SERIES + ["Date", "run_id"]),
