@@ -20,7 +20,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthcast.functions.calendar import calendar_labels, calendar_parts, month_seq, month_start
+from monthcast.functions.calendar import (
+    calendar_labels,
+    calendar_parts,
+    month_seq,
+    month_start,
+    months_between_starts,
+)
 
 # Sums of money accumulate exactly in this decimal type, so a monthly total
 # does not depend on the order in which partitions are combined.
@@ -95,11 +101,15 @@ def monthly_series(facts: DataFrame, ts: str, value: str, keys: Sequence[str] =
 
 
 def series_span(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """First and last month, length and active months of each series."""
+    """First and last month, length and active months of each series.
+
+    Takes monthly sums with or without their empty months.
+    """
+    length = months_between_starts(F.min("ds"), F.max("ds")) + 1
     return series.groupBy(*keys).agg(
         F.min("ds").alias("first_month"),
         F.max("ds").alias("last_month"),
-        F.count(F.lit(1)).cast("int").alias("n_months"),
+        length.cast("int").alias("n_months"),
         F.count_if(F.col("n_lines") > 0).cast("int").alias("n_active"),
         money_sum(F.col("y")).alias("total_sales"),
     )

@@ -64,7 +64,8 @@ def customer_month_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def series_span_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     """First and last month, length, active months and sales per customer."""
-    return ops.series_span(monthly_sales_by_customer(spark, folder), ["customer_id"])
+    sold = facts(spark, folder).select("customer_id", "order_date", "sales")
+    return ops.series_span(ops.monthly_sum(sold, "order_date", "sales", ["customer_id"]), ["customer_id"])
 
 
 def first_and_last_months(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,7 +102,7 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def _versions(spark: SparkSession, path: str, pattern: str) -> list[str]:
+def folder_names(spark: SparkSession, path: str, pattern: str) -> list[str]:
     """Names of the folders below ``path`` that match a Hadoop glob pattern."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, pattern)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -111,10 +111,10 @@ def _versions(spark: SparkSession, path: str, pattern: str) -> list[str]:
 
 
 def _current_version(spark: SparkSession, path: str) -> str | None:
-    marked = _versions(spark, path, "current-*/_SUCCESS")
+    marked = folder_names(spark, path, "current-*/_SUCCESS")
     if marked:
         return marked[-1].removeprefix("current-")
-    if len(_versions(spark, path, "data-*")) > 1:
+    if len(folder_names(spark, path, "data-*")) > 1:
         raise RuntimeError(f"{path} holds data of several versions but none is marked as current")
     return None
 

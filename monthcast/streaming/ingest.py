@@ -24,12 +24,13 @@ from monthcast.functions.parsing import amount_or_zero, parse_order_date
 from monthcast.operators import ingest as ops
 from monthcast.operators.series import exact_and_rest
 from monthcast.sources.landed import ORDER_LINES_SCHEMA
+from monthcast.sources.tables import folder_names
 
 BATCH_COLUMN = "batch_id"
 
 
 def landed_stream(spark: SparkSession, folder: str, table: str = "order_lines",
-                  files_per_batch: int = 1) -> DataFrame:
+                  files_per_batch: int = 1000) -> DataFrame:
     """Landed order-line records of ``folder`` as a streaming DataFrame.
 
     Whatever is named ``<table>*.parquet``, a file or a folder of part files,
@@ -165,6 +166,7 @@ def start_monthly_totals(records: DataFrame, files: DataFrame, ledger_path: str,
 
 def latest_totals(spark: SparkSession, totals_path: str) -> DataFrame:
     """The newest monthly totals snapshot."""
-    snaps = spark.read.parquet(totals_path)
-    newest = snaps.agg(F.max(BATCH_COLUMN).alias("_b"))
-    return snaps.join(newest, snaps[BATCH_COLUMN] == newest["_b"]).select("ds", "y", "n_lines")
+    # by folder, as the newest snapshot may have no rows
+    batches = folder_names(spark, totals_path, f"{BATCH_COLUMN}=*")
+    newest = max(batches, key=lambda name: int(name.split("=")[1]))
+    return spark.read.parquet(f"{totals_path}/{newest}").select("ds", "y", "n_lines")

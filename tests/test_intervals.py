@@ -91,3 +91,16 @@ def test_a_broken_model_does_not_fail_the_job(spark, sf_small):
     assert bad and all(r["yhat_lower"] is None and r["yhat_upper"] is None for r in bad)
     good = out.where(F.col("series_value") != "broken copy").where("is_future")
     assert good.where(F.col("yhat_lower").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("sigma", [1e-1, 1e-3, 1e-5])
+@pytest.mark.parametrize("n_changepoints,months", [(24, 12), (1, 3)])
+def test_half_width_follows_the_law_however_small_the_noise(n_changepoints, months, sigma):
+    weights = np.arange(months, 0, -1) / 60.0
+    probs = np.full(months, n_changepoints / 60.0)
+    rng = np.random.default_rng(3)
+    jumps = (rng.random((400_000, months)) < probs) * rng.laplace(0.0, 1.0, (400_000, months))
+    draws = np.abs(jumps @ weights + sigma * rng.normal(size=400_000))
+    half = mops.symmetric_quantile(weights, probs, 1.0, sigma, 0.95)
+    # the share inside, as a quantile of draws is itself unsteady where few of them lie
+    assert np.mean(draws <= half) == pytest.approx(0.95, abs=0.0015)

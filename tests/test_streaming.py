@@ -39,13 +39,13 @@ def test_ingest_stream_resumes_without_loss_or_repeats(spark, sf_small, landing)
     files = read_landed_files(spark, sf_small)
     paths = [os.path.join(work, p) for p in ("clean", "quarantine", "cp")]
     _drop(folder, pieces, [0, 1])
-    stream.start_ingest(stream.landed_stream(spark, folder), files, *paths).awaitTermination()
+    stream.start_ingest(stream.landed_stream(spark, folder, files_per_batch=1), files, *paths).awaitTermination()
     first = stream.read_batches(spark, paths[0]).count()
     # a restart with nothing new changes nothing
-    stream.start_ingest(stream.landed_stream(spark, folder), files, *paths).awaitTermination()
+    stream.start_ingest(stream.landed_stream(spark, folder, files_per_batch=1), files, *paths).awaitTermination()
     assert stream.read_batches(spark, paths[0]).count() == first
     _drop(folder, pieces, [2, 3])
-    stream.start_ingest(stream.landed_stream(spark, folder), files, *paths).awaitTermination()
+    stream.start_ingest(stream.landed_stream(spark, folder, files_per_batch=1), files, *paths).awaitTermination()
     lines = read_order_lines(spark, sf_small)
     expected = ops.clean_orders(lines, files)
     got = stream.read_batches(spark, paths[0])
@@ -63,10 +63,17 @@ def test_monthly_totals_stream_matches_current_facts(spark, sf_small, landing):
     ledger, totals, cp = (os.path.join(work, p) for p in ("ledger", "totals", "cp"))
     # land the later files first: corrections may arrive before what they correct
     _drop(folder, pieces, [3, 1])
-    stream.start_monthly_totals(stream.landed_stream(spark, folder), files, ledger, totals, cp).awaitTermination()
+    stream.start_monthly_totals(stream.landed_stream(spark, folder, files_per_batch=1), files, ledger, totals, cp).awaitTermination()
     _drop(folder, pieces, [0, 2])
-    stream.start_monthly_totals(stream.landed_stream(spark, folder), files, ledger, totals, cp).awaitTermination()
+    stream.start_monthly_totals(stream.landed_stream(spark, folder, files_per_batch=1), files, ledger, totals, cp).awaitTermination()
     got = stream.latest_totals(spark, totals)
     facts = ops.current_facts(read_order_lines(spark, sf_small), files)
     expected = sops.monthly_series(facts, "order_date", "sales").where("n_lines > 0").toPandas()
     assert_matches(got, expected, key=["ds"])
+
+
+def test_an_empty_newest_snapshot_is_the_latest(spark, tmp_path):
+    rows = spark.sql("select date'2020-01-01' ds, 1.0d y, 1L n_lines")
+    rows.write.parquet(str(tmp_path / "batch_id=9"))
+    rows.where("false").write.parquet(str(tmp_path / "batch_id=10"))
+    assert stream.latest_totals(spark, str(tmp_path)).count() == 0
