@@ -30,10 +30,17 @@ _PLACE = {c: (kind, i) for kind, letters in enumerate(_ALPHABETS) for i, c in en
 _FORMS = re.compile(
     r"(?P<email>[\w.%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     r"|(?<![\w.])(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\w|\.\d)"
-    r"|(?<![\w-])(?P<date>\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?![\w-])"
-    r"|(?<!\w)(?P<phone>\+\d{1,3}[ -]?(?:\(\d{2,4}\)|\d{2,4})(?:[ -]?\d{2,4}){2,3})(?!\w)"
-    r"|(?<!\w)(?P<card>\d(?:[ -]?\d){12,18})(?!\w)"
+    r"|(?<![\w-])(?P<date>\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?:(?=[Tt]\d\d)|(?![\w-]))"
+    r"|(?<!\w)(?P<phone>"
+    r"\+\d{1,3}[ -]?(?:\(\d{1,4}\)|\d{1,4})(?:[ -]?\d{2,4}){2,4}"
+    r"|\+\d{1,3}\.\d{1,4}(?:\.\d{2,4}){2,4}"
+    r"|(?:\([2-9]\d\d\) ?|(?<!\d[.-])[2-9]\d\d[.-])\d{3}[ .-]\d{4}(?![.-]\d)"
+    r"|\(0\d{1,4}\) ?\d{2,4}(?:[ -]?\d{2,4}){1,3}"
+    r")(?!\w)"
+    # inside a longer row of numbers, a card starts with a group of four digits or more
+    r"|(?<!\w)(?P<card>(?:(?<!\d[ -])|(?=\d{4}))\d(?:[ -]?\d){12,18})(?!\w)"
 )
+_GROUP = re.compile(r"\w+|.", re.DOTALL)
 #: All forms hold a digit or an @; most stretches of text have neither.
 _WORTH_A_LOOK = re.compile(r"[0-9@]")
 
@@ -78,6 +85,8 @@ def _refilled(text: str, digits: str) -> str:
 
 def _card(text: str, permute: Permutation) -> str | None:
     digits = [int(c) for c in text if c.isdigit()]
+    if len(digits) < 13:
+        return None
     if luhn_digit(digits[:-1]) != digits[-1] or not any(digits):
         return None
     n = len(digits) - 1
@@ -94,8 +103,8 @@ def _ip(text: str, permute: Permutation) -> str | None:
 
 
 def _phone(text: str, permute: Permutation) -> str | None:
-    country = re.match(r"\+\d{1,3}(?=[ (-])", text)
-    kept = country.end() if country else 2
+    country = re.match(r"\+\d{1,3}(?=[ (.-])", text)
+    kept = country.end() if country else 2 * text.startswith("+")
     digits = "".join(c for c in text[kept:] if c.isdigit())
     if not 7 <= len(digits) <= 14:
         return None
@@ -163,20 +172,35 @@ _REPLACED: dict[str, Callable[[str, Permutation], str | None]] = {
 KINDS = tuple(_REPLACED)
 
 
+def _stretches(kind: str, text: str) -> Iterator[str]:
+    """The match, then shorter ones: a number next to it may have been taken in."""
+    yield text
+    if kind in ("card", "phone"):
+        for gap in reversed(list(re.finditer("[ .-]", text))):
+            groups = re.findall(r"\d+", text[: gap.start()])
+            if kind == "phone" or all(len(g) >= 4 for g in groups[:-1]):
+                yield text[: gap.start()]
+
+
 def pseudonymized_text(text: str, permute: Permutation) -> tuple[str, dict[str, int]]:
     """The text with pseudonyms, and how many values of each kind it had."""
     counts = dict.fromkeys(KINDS, 0)
     if not _WORTH_A_LOOK.search(text):
         return text, counts
 
-    def replaced(match: re.Match) -> str:
-        new = _REPLACED[match.lastgroup](match[0], permute)
-        if new is None:
-            return match[0]
-        counts[match.lastgroup] += 1
-        return new
-
-    return _FORMS.sub(replaced, text), counts
+    parts, done, at = [], 0, 0
+    while match := _FORMS.search(text, at):
+        kind, start = match.lastgroup, match.start()
+        for value in _stretches(kind, match[0]):
+            new = _REPLACED[kind](value, permute)
+            if new is not None:
+                counts[kind] += 1
+                parts += [text[done:start], new]
+                done = at = start + len(value)
+                break
+        else:  # what follows the first group may be a value of its own
+            at = _GROUP.match(text, start).end()
+    return "".join(parts) + text[done:], counts
 
 
 def pseudonymize(documents: DataFrame, key: bytes | None = None) -> DataFrame:
@@ -184,7 +208,8 @@ def pseudonymize(documents: DataFrame, key: bytes | None = None) -> DataFrame:
 
     Validated values only: card numbers need a right check digit, IP addresses
     octets below 256, dates a calendar day from 1900 to 2099, telephone
-    numbers a country code. Whatever fails stays as it is. Without a ``key``
+    numbers a country code, an area code in brackets or the form 743-555-3824.
+    Whatever fails stays as it is, but values inside it are found. Without a ``key``
     a new random one is drawn, so values stay linked within this call's
     result only. Null texts stay null.
     """
