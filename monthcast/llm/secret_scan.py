@@ -33,7 +33,10 @@ _SENSITIVE = re.compile(
     r"(?i:passw(?:or)?d|passphrase|secret|token|api[_-]?key|credential|private[_ -]?key|bearer|authorization|auth)",
     re.ASCII,
 )
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: One of these is in every match of ``_SENSITIVE``, and plain search is quick.
+_STEMS = ("passw", "passphrase", "secret", "token", "api", "credential", "private", "bearer", "auth")
+_LEAST_LENGTH = 16
+_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{_LEAST_LENGTH},}}")
 
 #: Names and values that code is full of and that are no secrets.
 _IDENTIFIERS = """
@@ -74,11 +77,11 @@ def secret_spans(text: str, novelty: NoveltyMeter, least: float = NOVELTY) -> li
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     spans = [(kind, a, b, novelty(text, a, b)) for kind, a, b in found]
     reached = -1
-    for word in _SENSITIVE.finditer(text) if "a" in lower or "k" in lower else ():
-        for m in _CANDIDATE.finditer(text, max(word.end(), reached), word.end() + REACH + 1024):
+    for word in _SENSITIVE.finditer(text) if any(stem in lower for stem in _STEMS) else ():
+        # starts are looked for within reach only, but a candidate goes on to its real end
+        while start := _CANDIDATE.search(text, max(word.end(), reached), word.end() + REACH + _LEAST_LENGTH):
+            m = _CANDIDATE.match(text, start.start())
             a, b = m.span()
-            if a > word.end() + REACH:
-                break
             reached = b
             mixed = re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
             if mixed and not any(a < y and x < b for _, x, y in found):
