@@ -139,16 +139,29 @@ def _vectors(statistics: DataFrame) -> DataFrame:
 
 
 def _grouped(vectors: DataFrame) -> DataFrame:
-    """Add the group that describes each document: language and source, the
-    language where those have too few documents, or else everything."""
+    """Add the group that describes each document, and those that it describes.
+
+    ``group`` is language and source, the language where those have too few
+    documents, or else everything. ``member_of`` lists every group in use that
+    the document belongs to: a language is described by all of its documents,
+    not just by those of small sources.
+    """
     sizes = vectors.groupBy("lang", "source").agg(F.count("*").alias("n"))
     of_language = Window.partitionBy("lang")
-    levels = sizes.withColumn("n_lang", F.sum("n").over(of_language)).select(
+    small = F.col("n") < LEAST_GROUP
+    levels = sizes.withColumns(
+        {"n_lang": F.sum("n").over(of_language), "lang_used": F.max(small).over(of_language)}
+    )
+    rare = F.col("n_lang") < LEAST_GROUP
+    levels = levels.crossJoin(F.broadcast(levels.agg(F.max(rare).alias("all_used"))))
+    own, language = F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang"))
+    used = F.array(
+        F.when(~small, own), F.when(F.col("lang_used") & ~rare, language), F.when(F.col("all_used"), F.lit("all"))
+    )
+    levels = levels.select(
         F.struct("lang", "source").alias("key"),
-        F.when(F.col("n") >= LEAST_GROUP, F.to_json(F.struct("lang", "source")))
-        .when(F.col("n_lang") >= LEAST_GROUP, F.to_json(F.struct("lang")))
-        .otherwise("all")
-        .alias("group"),
+        F.when(~small, own).when(~rare, language).otherwise("all").alias("group"),
+        F.array_compact(used).alias("member_of"),
     )
     return vectors.join(levels, F.struct("lang", "source").eqNullSafe(F.col("key"))).drop("key", "lang", "source")
 
@@ -200,18 +213,20 @@ def _core_model(vectors: DataFrame, model: DataFrame, n: int) -> DataFrame:
 def outlier_distances(vectors: DataFrame, n: int) -> DataFrame:
     """Squared robust distance of every vector x0, x1... from its ``group``.
 
+    Each group is described by all vectors that have it in ``member_of``.
     Starts from each statistic's median and alternates two steps: take the
     ``CORE`` closest documents of each group, and describe them by their mean
     and covariance. Each round lowers the covariance's determinant. Groups
     are summed up in parts, so their size doesn't matter.
     """
     least = [value**2 for value in STATISTICS.values()]
-    model = vectors.groupBy("group").agg(
+    members = vectors.select(F.explode("member_of").alias("group"), *(f"x{i}" for i in range(n)))
+    model = members.groupBy("group").agg(
         *(F.percentile_approx(f"x{i}", 0.5, 10_000).alias(f"m{i}") for i in range(n)),
         *(F.lit(least[i] if i == j else 0.0).alias(f"c{i}{j}") for i in range(n) for j in range(i, n)),
     )
     for _ in range(STEPS):
-        model = stored(_core_model(vectors, model, n), "core")
+        model = stored(_core_model(members, model, n), "core")
     return _with_distance(vectors, model, n)
 
 
