@@ -31,8 +31,7 @@ CONTEXT = 3
 DIMENSIONS = 24
 BATCH = 512
 NOISE = 32
-#: Every so many-th word is a training example.
-STRIDE = 8
+#: The training words are dealt out to so many rounds; each is an example once.
 ROUNDS = 2
 RATE = 0.1
 
@@ -219,7 +218,7 @@ def _trained(model: LogBilinear, vocabulary: Vocabulary, shares: np.ndarray, ste
                 classes = vocabulary.classes(words.to_numpy().view(np.uint64), endings.to_numpy())
                 shard = _Shard(batch, i, classes)
                 learnt = np.flatnonzero(shard.train.to_numpy(zero_copy_only=False)[shard.text])
-                at = learnt[(step * STRIDE // ROUNDS) % STRIDE :: STRIDE]
+                at = learnt[step::ROUNDS]
                 own.train(shard.before(at), shard.classes[at], shares, step)
                 examples += at.size
         yield pa.RecordBatch.from_arrays(
