@@ -1,8 +1,9 @@
 """Corpus jobs: each applies one operator to the tables of a folder.
 
-The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, toxic) and
-``benchmark`` (item_id, text) as Parquet. Every job returns one row for each
-document.
+The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, toxic),
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding) as Parquet.
+Jobs on documents return one row for each, but for packing, which returns one
+for each piece.
 """
 
 from __future__ import annotations
@@ -13,16 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthcast.llm import (
+    alignment,
     bpe,
     language_model,
     licenses,
     near_duplicates,
+    packing,
     phrase_index,
     pseudonyms,
     quality,
     secret_scan,
     token_store,
     toxicity,
+    whitening,
 )
 from monthcast.llm.scratch import new_path
 
@@ -146,3 +150,40 @@ def text_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.text_log_probabilities(documents).select(
         "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens of every document line up."""
+    aligned = alignment.align_tokenizers(
+        _table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document's tokens in as few training sequences as possible."""
+    packed = packing.pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """First four whitened components of every embedding, and how well they fit."""
+    embeddings = _table(spark, folder, "embeddings")
+    fitted = whitening.fit_whitening(embeddings)
+    n, error, shares = (fitted.n, fitted.identity_error, fitted.explained.tolist()) if fitted else (0, 0.0, [])
+    whitened = whitening.whiten(embeddings, fitted).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")
+    )
+    shares = F.array(*map(F.lit, shares)).cast("array<double>")
+    return whitened.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
