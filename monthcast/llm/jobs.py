@@ -164,9 +164,7 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document's tokens in as few training sequences as possible."""
     packed = packing.pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
-    return packed.select(
-        "doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset"
-    )
+    return packed.drop("token_ids")
 
 
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ can't beat it are cut.
 
 from __future__ import annotations
 
+import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import combinations
@@ -228,7 +229,7 @@ def _pieces(documents: DataFrame, tokenizer_file: str, capacity: int) -> DataFra
         content = documents.sparkSession.sparkContext.broadcast(file.read())
     name = f"ranks_{abs(hash(tokenizer_file))}"
     end = np.uint32(END_ID).tobytes()
-    names = ["doc_id", "piece", "start", "length", "token_ids", "part", "nth"]
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "token_ids", "part", "nth"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = kept_in_process(name, lambda: RankEncoder(content.value))
@@ -251,6 +252,7 @@ def _pieces(documents: DataFrame, tokenizer_file: str, capacity: int) -> DataFra
                     [
                         batch.column(0)[rows].take(pa.array(row)),
                         *map(pa.array, columns),
+                        pa.array([zlib.crc32(c) for c in cut], pa.int64()),
                         binary_column(cut),
                         pa.array([part] * len(cut), pa.int32()),
                         pa.array(nth, pa.int64()),
@@ -259,7 +261,7 @@ def _pieces(documents: DataFrame, tokenizer_file: str, capacity: int) -> DataFra
                 )
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, piece int, start long, length long, token_ids binary, part int, nth long"
+    schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long, token_ids binary, part int, nth long"
     return documents.select("doc_id", "text").mapInArrow(run, schema)
 
 
@@ -292,9 +294,9 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = CA
     Each document is its ids and an end id. Only longer ones are cut, into
     pieces of the full capacity and a last one that may be shorter. Returns a
     row for each piece: ``doc_id``, ``piece`` (from 0), ``start`` (ids of the
-    document before it), ``length``, ``token_ids`` (little-endian 32-bit
-    numbers), ``sequence_id`` and ``offset``, its place in that sequence;
-    sequences have no gaps. A text that is null or empty is an end id alone.
+    document before it), ``length``, ``ids_crc32`` (unsigned), ``token_ids``
+    (little-endian 32-bit numbers), ``sequence_id`` and ``offset``, its place
+    in that sequence; sequences have no gaps. A text that is null or empty is an end id alone.
     Repeated ids and texts are documents of their own; other columns are left
     out.
     """
@@ -307,7 +309,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = CA
     return (
         pieces.join(before, ["part", "length"])
         .withColumn("place", place("length", F.col("before") + F.col("nth")))
-        .select("doc_id", "piece", "start", "length", "token_ids", "place.sequence_id", "place.offset")
+        .select("doc_id", "piece", "start", "length", "ids_crc32", "token_ids", "place.sequence_id", "place.offset")
     )
 
 

@@ -124,7 +124,7 @@ def test_packed_sequences_hold_every_document(spark, capacity):
     assert len(rows) == len(expected) and ids_of == expected
     sequences = collections.defaultdict(list)
     for r in rows:
-        assert r.length * 4 == len(r.token_ids)
+        assert (r.length * 4, r.ids_crc32) == (len(r.token_ids), zlib.crc32(r.token_ids))
         sequences[r.sequence_id].append((r.offset, r.length, bytes(r.token_ids)))
     for places in sequences.values():
         end = 0
