@@ -14,8 +14,7 @@ together, one end a step.
 from __future__ import annotations
 
 import json
-import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +22,7 @@ import pyarrow as pa
 import sentencepiece
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthcast.llm.bpe import _byte_letters
@@ -81,10 +80,6 @@ def merge_path(a_ends: np.ndarray, b_ends: np.ndarray) -> Overlaps:
     return Overlaps(a[~common], b[~common], a[common], b[common] + 1)
 
 
-def _lengths(pieces: list[bytes]) -> np.ndarray:
-    return np.array([len(p) for p in pieces], np.int64)
-
-
 def _byte_tokens(tokenizer_json: str) -> list[bytes]:
     """The bytes of every id of a byte-level BPE vocabulary."""
     vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
@@ -115,22 +110,17 @@ class _Tokenizers:
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
         ]
+        self.a_lengths, self.b_lengths = (np.array([len(t) for t in x]) for x in (self.a_tokens, self.b_tokens))
+        self.listing = _listing(max(len(self.a_tokens), len(self.b_tokens)))
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of both for each text; none where a cut doesn't spell the text."""
-        a = [self.a.encode_ordinary(" " + t) if t else [] for t in texts]
-        b = self.b.encode(texts, num_threads=1)
-        for n, text in enumerate(texts):
-            spelled = (" " + text).encode()
-            for ids, tokens in ((a[n], self.a_tokens), (b[n], self.b_tokens)):
-                if b"".join(map(tokens.__getitem__, ids)) != spelled:
-                    a[n], b[n] = [], []
-                    break
-        return a, b
-
-
-def _packed(ids: list[list[int]]) -> tuple[bytes, list[int]]:
-    return np.concatenate([np.array(x, "<i4") for x in ids]).tobytes(), [len(x) for x in ids]
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of both; none where a cut doesn't spell the text."""
+        spelled = (" " + text).encode()
+        a, b = self.a.encode_ordinary(" " + text), self.b.encode(text)
+        for ids, tokens in ((a, self.a_tokens), (b, self.b_tokens)):
+            if not text or b"".join(map(tokens.__getitem__, ids)) != spelled:
+                a = b = []
+        return np.array(a, np.int32), np.array(b, np.int32)
 
 
 def _one_list(values: pa.Array) -> pa.ListArray:
@@ -138,10 +128,6 @@ def _one_list(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def _merged(a: np.ndarray, b: np.ndarray, a_lengths: np.ndarray, b_lengths: np.ndarray) -> Overlaps:
-    return merge_path(np.cumsum(a_lengths[a]), np.cumsum(b_lengths[b]))
-
-
 def _listing(tokens: int) -> list[str]:
     """Every id as text, once with each mark that can follow it."""
     return [f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(tokens)]
@@ -165,7 +151,26 @@ def _group_texts(a: np.ndarray, b: np.ndarray, found: Overlaps, a_first: np.ndar
     return ["".join(parts[x:y]) for x, y in zip(first, first[1:])]
 
 
-def align_tokenizers(documents: DataFrame, byte_bpe_file: str, piece_file: str) -> DataFrame:
+def _firsts(sizes: list[int]) -> np.ndarray:
+    """Where each part begins, and the end."""
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def _compressed(numbers: np.ndarray) -> pa.Array:
+    packed = pa.compress(numbers.astype("<i8").tobytes(), codec="zstd", asbytes=True)
+    return binary_column([packed])
+
+
+def _numbers(packed: pa.Scalar, n: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed.as_buffer(), decompressed_size=8 * n, codec="zstd"), "<i8")
+
+
+def align_tokenizers(
+    documents: DataFrame,
+    byte_bpe_file: str,
+    piece_file: str,
+    keep_groups: Callable[[Column], Column] = lambda groups: groups,
+) -> DataFrame:
     """Align the tokens of two tokenizers over every whole text.
 
     ``byte_bpe_file`` is a byte-level BPE in a tokenizers file whose ids
@@ -178,95 +183,79 @@ def align_tokenizers(documents: DataFrame, byte_bpe_file: str, piece_file: str)
     * ``doc_id``;
     * ``n_a``, ``n_b``: tokens; ``n_groups``: places where tokens of both end;
     * ``n_links``: pairs of tokens that share bytes;
+    * ``groups``: ids of each group, as ``a1,a2|b1;a3|b2,b3``. These texts
+      are longer than the documents; ``keep_groups`` says what to keep of
+      them, such as a digest;
     * ``n_best``: links whose pair of ids is linked as often, in all texts, as
       any pair with the same B id; ``count_sum``: those numbers of links,
-      summed over the text's links;
-    * ``groups``: ids of each group, as ``a1,a2|b1;a3|b2,b3``.
+      summed over the text's links.
 
     A text that is null or empty, or that one of the tokenizers changes before
     it cuts it, has no tokens: its numbers are 0 and ``groups`` is empty.
     Repeated ids and texts are rows of their own.
     """
-    spark = documents.sparkSession
     with open(byte_bpe_file, encoding="utf-8") as file:
         a_content = file.read()
     with open(piece_file, "rb") as file:
         b_content = file.read()
-    content = spark.sparkContext.broadcast((a_content, b_content))
-    name = f"tokenizers_{abs(hash((os.path.abspath(byte_bpe_file), os.path.abspath(piece_file))))}"
-
-    def tokenizers() -> _Tokenizers:
-        return kept_in_process(name, lambda: _Tokenizers(*content.value))
-
-    own = _Tokenizers(a_content, b_content)
-    a_lengths, b_lengths = _lengths(own.a_tokens), _lengths(own.b_tokens)
-    base = max(a_lengths.size, b_lengths.size)
+    content = documents.sparkSession.sparkContext.broadcast((a_content, b_content))
+    name = f"tokenizers_{abs(hash((byte_bpe_file, piece_file)))}"
+    measures = ["n_a", "n_b", "n_groups", "n_links"]
+    names = ["slice", "doc_ids", *measures, "groups", "pairs", "times", "links", "repeats", "n_repeats"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both = kept_in_process(name, lambda: _Tokenizers(*content.value))
         slice_id = TaskContext.get().partitionId() << 32
         for batch in batches:
             for rows, _, _ in text_chunks(batch.column(1), SLICE_BYTES):
-                a, b = tokenizers().encode([t or "" for t in batch.column(1)[rows].to_pylist()])
-                (a, a_sizes), (b, b_sizes) = _packed(a), _packed(b)
-                found = _merged(np.frombuffer(a, "<i4"), np.frombuffer(b, "<i4"), a_lengths, b_lengths)
-                pairs = np.frombuffer(b, "<i4")[found.b].astype(np.int64) * base + np.frombuffer(a, "<i4")[found.a]
-                pairs, times = np.unique(pairs, return_counts=True)
-                lists = [pa.array(x, pa.int32()) for x in (a_sizes, b_sizes)] + [pa.array(x) for x in (pairs, times)]
-                a_sizes, b_sizes, pairs, times = map(_one_list, lists)
-                columns = [pa.array([slice_id]), _one_list(batch.column(0)[rows]), binary_column([a]), binary_column([b])]
-                yield pa.RecordBatch.from_arrays([*columns, a_sizes, b_sizes, pairs, times], names=names)
+                a, b = zip(*(both.encode(t or "") for t in batch.column(1)[rows].to_pylist()))
+                a_first, b_first = (_firsts([x.size for x in side]) for side in (a, b))
+                a, b = (np.concatenate(side).astype(np.int64) for side in (a, b))
+                found = merge_path(np.cumsum(both.a_lengths[a]), np.cumsum(both.b_lengths[b]))
+                groups = _group_texts(a, b, found, a_first, b_first, both.listing)
+                pairs, link, times = np.unique(b[found.b] << 32 | a[found.a], return_inverse=True, return_counts=True)
+                firsts = np.searchsorted(found.a, a_first)
+                # each text's links, in the order of their pairs: small steps
+                owner = np.repeat(np.arange(len(groups)), np.diff(firsts))
+                links, repeats = np.unique(owner * max(pairs.size, 1) + link, return_counts=True)
+                sizes = [a_first, b_first, np.searchsorted(found.a_groups, a_first, side="right"), firsts]
+                lists = [*(pa.array(np.diff(x)) for x in sizes), pa.array(groups, pa.string()), pa.array(pairs), pa.array(times)]
+                columns = [pa.array([slice_id]), *map(_one_list, [batch.column(0)[rows], *lists])]
+                columns += [_compressed(np.diff(links, prepend=0)), _compressed(repeats), pa.array([repeats.size])]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
                 slice_id += 1
 
-    names = ["slice", "doc_ids", "a", "b", "a_sizes", "b_sizes", "pairs", "times"]
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    schema = (
-        f"slice long, doc_ids array<{id_type}>, a binary, b binary, a_sizes array<int>, b_sizes array<int>, "
-        "pairs array<long>, times array<long>"
-    )
-    slices = stored(documents.select("doc_id", "text").mapInArrow(encode, schema), "aligned")
+    types = ["long", f"array<{id_type}>", *["array<long>"] * 4, "array<string>", *["array<long>"] * 2, "binary", "binary", "long"]
+    slices = documents.select("doc_id", "text").mapInArrow(encode, ", ".join(map(" ".join, zip(names, types))))
+    slices = stored(slices.withColumn("groups", F.transform("groups", keep_groups)), "aligned")
 
     linked = slices.select("slice", F.explode(F.arrays_zip("pairs", "times")).alias("link"))
     linked = linked.select("slice", F.col("link.pairs").alias("pair"), F.col("link.times").alias("times"))
-    counts = linked.groupBy("pair").agg(F.sum("times").alias("count")).withColumn("b", F.expr(f"pair div {base}"))
+    counts = linked.groupBy("pair").agg(F.sum("times").alias("count")).withColumn("b", F.shiftright("pair", 32))
     highest = counts.groupBy("b").agg(F.max("count").alias("highest"))
     counts = counts.join(highest, "b").select("pair", "count", (F.col("count") == F.col("highest")).alias("best"))
-    known = (
-        linked.join(counts, "pair")
-        .groupBy("slice")
-        .agg(F.sort_array(F.collect_list(F.struct("pair", "count", "best"))).alias("known"))
-        .select("slice", *(F.col(f"known.{c}").alias(c) for c in ("pair", "count", "best")))
-    )
+    known = linked.join(counts, "pair").groupBy("slice")
+    known = known.agg(F.sort_array(F.collect_list(F.struct("pair", "count", "best"))).alias("known"))
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listing = kept_in_process(f"listing_{base}", lambda: _listing(base))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                doc_ids, a, b, a_sizes, b_sizes, pair, count, best = (batch.column(c)[row] for c in range(8))
-                a, b = (np.frombuffer(x.as_buffer(), "<i4").astype(np.int64) for x in (a, b))
-                a_sizes, b_sizes = (x.values.to_numpy() for x in (a_sizes, b_sizes))
-                a_first, b_first = (np.concatenate([[0], np.cumsum(x, dtype=np.int64)]) for x in (a_sizes, b_sizes))
-                found = _merged(a, b, a_lengths, b_lengths)
-                pairs = b[found.b] * base + a[found.a]
-                if pairs.size:
-                    at = np.searchsorted(pair.values.to_numpy(), pairs)
-                    count, best = count.values.to_numpy()[at], best.values.to_numpy(zero_copy_only=False)[at]
-                else:
-                    count, best = pairs, pairs
-                links = np.searchsorted(found.a, a_first)
-                sums = (np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[links] for x in (best, count))
-                groups = np.searchsorted(found.a_groups, a_first, side="right")
-                numbers = [a_sizes, b_sizes, np.diff(groups), np.diff(links), *map(np.diff, sums)]
-                texts = _group_texts(a, b, found, a_first, b_first, listing)
-                yield pa.RecordBatch.from_arrays(
-                    [doc_ids.values, *(pa.array(n, pa.int64()) for n in numbers), pa.array(texts, pa.string())],
-                    names=["doc_id", *measures, "groups"],
-                )
-
-    measures = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-    result = f"doc_id {id_type}, {', '.join(f'{m} long' for m in measures)}, groups string"
-    return (
-        slices.select("slice", *names[1:6])
-        .join(known, "slice", "left")
-        .select(*names[1:6], "pair", "count", "best")
-        .mapInArrow(describe, result)
+                texts, links, repeats, n, count, best = (batch.column(c)[row] for c in range(6))
+                texts, n = texts.values, n.as_py()
+                sums = [np.zeros(len(texts), np.int64)] * 2
+                if n:
+                    owner, link = np.divmod(np.cumsum(_numbers(links, n)), len(count))
+                    firsts, repeats = np.searchsorted(owner, np.arange(len(texts) + 1)), _numbers(repeats, n)
+                    values = (x.values.to_numpy(zero_copy_only=False)[link] for x in (best, count))
+                    sums = [np.diff(_firsts(repeats * x)[firsts]) for x in values]
+                yield pa.RecordBatch.from_arrays([texts, *map(pa.array, sums)], names=["text", "n_best", "count_sum"])
+
+    texts = F.arrays_zip("doc_ids", *measures, "groups").alias("texts")
+    slices = slices.select("slice", texts, "links", "repeats", "n_repeats").join(known, "slice", "left")
+    slices = slices.select("texts", "links", "repeats", "n_repeats", "known.count", "known.best")
+    text_type = slices.schema["texts"].dataType.elementType.simpleString()
+    summed = slices.mapInArrow(add_up, f"text {text_type}, n_best long, count_sum long")
+    return summed.select(
+        F.col("text.doc_ids").alias("doc_id"), *(f"text.{c}" for c in (*measures, "groups")), "n_best", "count_sum"
     )

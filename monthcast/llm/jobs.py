@@ -155,10 +155,12 @@ def text_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How two tokenizers' tokens of every document line up."""
     aligned = alignment.align_tokenizers(
-        _table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+        _table(spark, folder, "documents"),
+        _tokenizer("byte_bpe_50k.json"),
+        _tokenizer("piece_bpe_32k.model"),
+        keep_groups=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups.cast("binary"), 256)),
     )
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
-    return aligned.withColumn("groups_sha256", digest).drop("groups")
+    return aligned.withColumnRenamed("groups", "groups_sha256")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
