@@ -7,6 +7,7 @@ the characters.
 
 from __future__ import annotations
 
+import ctypes
 import sys
 import types
 from collections.abc import Callable, Iterator
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 
 #: Text that is worked on at once; a few dozen bytes of memory for each byte.
 CHUNK_BYTES = 1 << 20
@@ -39,14 +41,33 @@ _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20).integers(0, 2**64, 256, np.uint64)
 
 
-def kept_in_process(name: str, build: Callable[[], object]) -> object:
-    """``build()``, once per Python worker: workers serve many tasks."""
+def _kept() -> types.ModuleType:
+    """What this Python worker keeps, emptied by the first task of another stage."""
     store = sys.modules.setdefault("_monthcast_kept", types.ModuleType("_monthcast_kept"))
+    task = TaskContext.get()
+    stage = task.stageId() if task else None
+    if vars(store).get("stage") != stage:
+        vars(store).clear()
+        store.stage = stage
+    return store
+
+
+def kept_in_process(name: str, build: Callable[[], object]) -> object:
+    """``build()``, once per stage and Python worker: workers serve many tasks."""
+    store = _kept()
     if not hasattr(store, name):
         setattr(store, name, build())
     return getattr(store, name)
 
 
+def _give_back_memory() -> None:
+    """Return freed memory to the system: workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_chunks(
     column: pa.Array, max_bytes: int = CHUNK_BYTES
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -56,6 +77,7 @@ def text_chunks(
     than there are texts) and the bytes. A text is never cut; nulls count as
     empty.
     """
+    _kept()
     if not len(column):
         return
     texts = column.cast(pa.large_binary())
@@ -71,7 +93,7 @@ def text_chunks(
         own = offsets[first : last + 1]
         yield slice(first, last), own - own[0], data[own[0] : own[-1]]
         first = last
-    pa.default_memory_pool().release_unused()
+        _give_back_memory()
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
