@@ -66,6 +66,13 @@ class Vocabulary:
         return own
 
 
+def _by_class(classes: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Sum of the vectors of each class."""
+    places = classes.reshape(-1, 1) * DIMENSIONS + np.arange(DIMENSIONS)
+    sums = np.bincount(places.ravel(), vectors.ravel(), CLASSES * DIMENSIONS)
+    return sums.reshape(CLASSES, DIMENSIONS).astype(np.float32)
+
+
 @dataclass
 class LogBilinear:
     """Context vectors, how each place before the word weighs their
@@ -98,12 +105,14 @@ class LogBilinear:
 
     def log_share(self, before: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Log-probability of each target after its context, over all classes."""
-        scores = self.predicted(before) @ self.output.T
-        scores += self.bias
-        own, top = scores[np.arange(target.size), target], scores.max(1)
-        scores -= top[:, None]
+        query, ones = self.predicted(before), np.ones((self.bias.size, 1), np.float32)
+        # no score exceeds this bound; taking off what is above 80 keeps the exponentials finite
+        bound = np.linalg.norm(query, axis=1) * np.linalg.norm(self.output, axis=1).max() + self.bias.max()
+        query = np.column_stack([query, np.ones_like(bound), -np.maximum(bound - 80, 0)])
+        scores = query @ np.column_stack([self.output, self.bias, ones]).T
+        own = scores[np.arange(target.size), target]
         np.exp(scores, out=scores)
-        return own - top - np.log(scores.sum(1))
+        return own - np.log(scores.sum(1))
 
     def train(self, before: np.ndarray, target: np.ndarray, shares: np.ndarray, seed: int) -> None:
         """One pass of noise-contrastive estimation, adaptive step sizes.
@@ -126,13 +135,13 @@ class LogBilinear:
             up = 1 / (1 + np.exp(np.clip(own, -30, 30)))
             down = -1 / (1 + np.exp(-np.clip(other, -30, 30)))
             pull = up[:, None] * self.output[word] + down @ self.output[noise]
-            slopes = [np.zeros_like(x) for x in self.parts]
-            np.add.at(slopes[0], context, pull[:, None, :] * self.weighing)
-            slopes[1] += np.einsum("bcd,bd->cd", vectors, pull)
-            np.add.at(slopes[2], word, up[:, None] * query)
-            np.add.at(slopes[2], noise, down.T @ query)
-            np.add.at(slopes[3], word, up)
-            np.add.at(slopes[3], noise, down.sum(0))
+            outputs = np.concatenate([word, noise])
+            slopes = [
+                _by_class(context, pull[:, None, :] * self.weighing),
+                np.einsum("bcd,bd->cd", vectors, pull),
+                _by_class(outputs, np.concatenate([up[:, None] * query, down.T @ query])),
+                np.bincount(outputs, np.concatenate([up, down.sum(0)]), CLASSES).astype(np.float32),
+            ]
             for part, square, slope in zip(self.parts, squares, slopes):
                 slope /= rows.size
                 square += slope**2
