@@ -82,7 +82,10 @@ def validate_models(models: DataFrame) -> DataFrame:
         ("changepoints", ~ok | (
             (F.size("delta") == F.size("changepoints")) & _ascending_unit(F.col("changepoints"))
         )),
-        ("season_length", ~ok | (F.size("beta_season") == 2 * F.col("fourier_order"))),
+        ("season_length", ~ok | (
+            F.col("period").isNotNull() & (F.col("period") > 0)
+            & (F.size("beta_season") == 2 * F.col("fourier_order"))
+        )),
         ("regressor_lengths", ~ok | (
             (F.size("regressors") == F.size("reg_mean"))
             & (F.size("regressors") == F.size("reg_std"))
@@ -239,6 +242,20 @@ def _half_widths(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"ds": pdf["ds"].to_numpy(), "half_width": out})
 
 
+def _change_law() -> list[Column]:
+    """How much a trend change counts in a month, how often changes come, and their mean size."""
+    mean_abs_delta = F.when(
+        F.coalesce(F.size("delta"), F.lit(0)) > 0,
+        F.aggregate("delta", F.lit(0.0), lambda acc, x: acc + F.coalesce(F.abs(x), F.lit(0.0)))
+        / F.size("delta"),
+    ).otherwise(F.lit(0.0))
+    return [
+        (1 + F.col("yearly") + F.col("reg_effect")).alias("_factor"),
+        F.coalesce(F.size("changepoints"), F.lit(0)).cast("double").alias("_n_cp"),
+        mean_abs_delta.alias("_jump_scale"),
+    ]
+
+
 def prediction_intervals(
     models: DataFrame,
     periods: int = 24,
@@ -266,16 +283,9 @@ def prediction_intervals(
             "yhat_upper": F.when(~F.col("is_future"), F.col("yhat") + noise),
         }
     )
-    n_cp = F.coalesce(F.size("changepoints"), F.lit(0)).cast("double")
-    mean_abs_delta = F.when(
-        F.coalesce(F.size("delta"), F.lit(0)) > 0,
-        F.aggregate("delta", F.lit(0.0), lambda acc, x: acc + F.coalesce(F.abs(x), F.lit(0.0)))
-        / F.size("delta"),
-    ).otherwise(F.lit(0.0))
     future = scored.where("is_future").select(
         *keys, "ds", "t", "y_scale", "sigma", "interval_width",
-        (1 + F.col("yearly") + F.col("reg_effect")).alias("_factor"),
-        n_cp.alias("_n_cp"), mean_abs_delta.alias("_jump_scale"),
+        *_change_law(),
     )
     key_types = {f.name: f.dataType.simpleString() for f in future.schema.fields if f.name in keys}
     schema = ", ".join([f"{k} {key_types[k]}" for k in keys] + [HALF_WIDTH_SCHEMA])
@@ -299,6 +309,50 @@ def prediction_intervals(
     ).drop(*[f"_k_{k}" for k in keys], "_ds", "half_width", "_z")
 
 
+def _summed_half_width(month: pd.DataFrame, width: float) -> float:
+    """Half-width of the interval of a sum of independent series in one month.
+
+    The characteristic function of a sum is the product of those of its
+    parts, so all series' possible changes go into one law, each weighed by
+    its own size, and the noise adds up in squares.
+    """
+    weights, probs = [np.zeros(0)], [np.zeros(0)]
+    for row in month[month["is_future"]].itertuples(index=False):
+        t = np.asarray(row.times, float)
+        weights.append(row.y_scale * row.factor * row.jump_scale * (t[-1] - t))
+        probs.append(np.minimum(1.0, row.n_cp * np.diff(t, prepend=1.0)))
+    sigma = math.sqrt(((month["sigma"] * month["y_scale"]) ** 2).sum())
+    return symmetric_quantile(np.concatenate(weights), np.concatenate(probs), 1.0, sigma, width)
+
+
+def summed_intervals(models: DataFrame, by: str = "series_level", periods: int = 24, width: float = 0.95,
+                     keys=SERIES) -> DataFrame:
+    """Bounds for the sum of all series' sales, for each ``by`` and month.
+
+    Series vary independently, each by its own law (see
+    :func:`prediction_intervals`); adding their single bounds would overstate
+    the spread of the sum. Months of a series without a forecast or noise
+    scale are left out. A task holds one month: one row for each series.
+    Columns: ``by, ds, n_series, yhat, yhat_lower, yhat_upper``.
+    """
+    scored = score(future_frame(models, periods, keys)).where("yhat is not null and sigma is not null")
+    so_far = Window.partitionBy(*keys, "is_future").orderBy("ds")
+    factor, n_cp, jump_scale = _change_law()
+    rows = scored.select(
+        by, "ds", "yhat", "sigma", "y_scale", "is_future", factor.alias("factor"), n_cp.alias("n_cp"),
+        jump_scale.alias("jump_scale"), F.collect_list("t").over(so_far).alias("times"),
+    )
+
+    def sum_up(month: pd.DataFrame) -> pd.DataFrame:
+        total = float(month["yhat"].sum())
+        half = _summed_half_width(month, width)
+        row = [month[by].iloc[0], month["ds"].iloc[0], len(month), total, total - half, total + half]
+        return pd.DataFrame([row], columns=[by, "ds", "n_series", "yhat", "yhat_lower", "yhat_upper"])
+
+    schema = f"{by} {rows.schema[by].dataType.simpleString()}, ds date, n_series int, yhat double, yhat_lower double, yhat_upper double"
+    return spread_by_series(rows, [by, "ds"]).groupBy(by, "ds").applyInPandas(sum_up, schema)
+
+
 def actual_key(level: Column, value: Column) -> Column:
     """How a model's series value names its actual series at each level.
 

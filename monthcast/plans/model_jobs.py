@@ -38,7 +38,8 @@ def read_models(spark: SparkSession, folder: str) -> DataFrame:
     return load_models(spark, f"{folder.rstrip('/')}/forecast_models.parquet")
 
 
-def _current(spark: SparkSession, folder: str) -> DataFrame:
+def current_stored_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The current fit of each series in a folder's model table."""
     return mops.current_models(read_models(spark, folder))
 
 
@@ -56,7 +57,7 @@ def _level_actuals(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_current_models(spark: SparkSession, folder: str) -> DataFrame:
     """The current fit of each stored series, all columns unchanged."""
-    return _current(spark, folder).select(*mops.MODEL_COLUMNS)
+    return current_stored_models(spark, folder).select(*mops.MODEL_COLUMNS)
 
 
 def validate_stored_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,32 +67,32 @@ def validate_stored_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def future_frame(spark: SparkSession, folder: str) -> DataFrame:
     """Scoring calendar of each current 'ok' model, 24 months past training."""
-    cal = mops.future_frame(_current(spark, folder), PUBLISH_PERIODS)
+    cal = mops.future_frame(current_stored_models(spark, folder), PUBLISH_PERIODS)
     return cal.select(*SERIES, "ds", "year", "month", "quarter", "is_future")
 
 
 def score_stored_models(spark: SparkSession, folder: str) -> DataFrame:
     """Point forecast and components of each current model over its calendar."""
-    scored = mops.score(mops.future_frame(_current(spark, folder), PUBLISH_PERIODS))
+    scored = mops.score(mops.future_frame(current_stored_models(spark, folder), PUBLISH_PERIODS))
     return scored.select(*SERIES, "model_id", "ds", "t", "trend", "yearly", "reg_effect", "yhat")
 
 
 def prediction_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Lower and upper bounds of each current model for every scored month."""
-    out = mops.prediction_intervals(_current(spark, folder), PUBLISH_PERIODS)
+    out = mops.prediction_intervals(current_stored_models(spark, folder), PUBLISH_PERIODS)
     return out.select(*SERIES, "ds", "yhat", "yhat_lower", "yhat_upper")
 
 
 def holdout_metrics_stored_models(spark: SparkSession, folder: str) -> DataFrame:
     """MAE, MSE and RMSE of each current model on the 12 months after training."""
-    models = _current(spark, folder)
+    models = current_stored_models(spark, folder)
     scored = mops.score(mops.future_frame(models, HORIZON))
     return mops.holdout_metrics(models, scored, _level_actuals(spark, folder), HORIZON)
 
 
 def forecast_overlay(spark: SparkSession, folder: str) -> DataFrame:
     """The total model's fit beside actual monthly sales, by role."""
-    model = _current(spark, folder).where(F.col("series_level") == "total")
+    model = current_stored_models(spark, folder).where(F.col("series_level") == "total")
     scored = mops.score(mops.future_frame(model, HORIZON)).select("ds", "yhat", "trend", "yearly")
     actuals = series_jobs.monthly_sales_total(spark, folder).select(F.col("ds").alias("_ads"), "y")
     window = model.select("train_start", "train_end")
@@ -107,7 +108,8 @@ def forecast_overlay(spark: SparkSession, folder: str) -> DataFrame:
     return tagged.select("ds", "y", "yhat", "trend", "yearly", role.alias("role"))
 
 
-def _write_report(spark: SparkSession, folder: str, report: DataFrame, name: str) -> DataFrame:
+def write_report(spark: SparkSession, folder: str, report: DataFrame, name: str) -> DataFrame:
+    """Replace the named report table and return its stored rows."""
     target = table_path(spark, folder, name)
     result = publish_version(report, target)
     if not result.ok:
@@ -117,22 +119,22 @@ def _write_report(spark: SparkSession, folder: str, report: DataFrame, name: str
 
 def publish_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the total series' report table from its current stored model."""
-    model = _current(spark, folder).where(F.col("series_level") == "total")
+    model = current_stored_models(spark, folder).where(F.col("series_level") == "total")
     forecast = mops.prediction_intervals(model, PUBLISH_PERIODS)
     actuals = series_jobs.monthly_sales_total(spark, folder).select(
         F.lit("total").alias("series_level"), F.lit(None).cast("string").alias("series_value"), "ds", "y"
     )
     report = mops.publish(forecast, actuals).drop(*SERIES)
-    return _write_report(spark, folder, report, "published_report_total")
+    return write_report(spark, folder, report, "published_report_total")
 
 
 def publish_forecast_all_series(spark: SparkSession, folder: str) -> DataFrame:
     """Publish one report group per current stored model, all in one job."""
-    models = _current(spark, folder)
+    models = current_stored_models(spark, folder)
     forecast = mops.prediction_intervals(models, PUBLISH_PERIODS)
     actuals = mops.model_actuals(models, _level_actuals(spark, folder))
     report = mops.publish(forecast, actuals)
-    return _write_report(spark, folder, report, "published_report")
+    return write_report(spark, folder, report, "published_report")
 
 
 # ------------------------------------------------------------- fitting jobs
@@ -298,7 +300,7 @@ def refit_and_publish_by_sub_category(spark: SparkSession, folder: str) -> DataF
     report = mops.publish(forecast, actuals).drop("series_level").withColumnRenamed(
         "series_value", "sub_category"
     )
-    return _write_report(spark, folder, report, "published_report_sub_category")
+    return write_report(spark, folder, report, "published_report_sub_category")
 
 
 def run_forecast_cycle(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,9 +318,9 @@ def run_forecast_cycle(spark: SparkSession, folder: str) -> DataFrame:
     scored = mops.score(mops.future_frame(stored, HORIZON))
     known = labelled.select("series_level", F.col("series_value").alias("key"), "ds", "y")
     metrics = mops.holdout_metrics(stored, scored, known, HORIZON)
-    _write_report(spark, folder, metrics, "forecast_cycle_metrics")
+    write_report(spark, folder, metrics, "forecast_cycle_metrics")
     report = mops.publish(mops.prediction_intervals(stored, PUBLISH_PERIODS), labelled.select(*SERIES, "ds", "y"))
-    return _write_report(spark, folder, report, "published_report_cycle")
+    return write_report(spark, folder, report, "published_report_cycle")
 
 
 BACKTEST_START = "2015-01-01"

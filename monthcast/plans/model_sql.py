@@ -32,7 +32,7 @@ WITH checks AS (
            AND list_bool_and(list_transform(changepoints, lambda x: x >= 0 AND x <= 1))
            AND changepoints = list_sort(changepoints)), false)
          THEN NULL ELSE 'changepoints' END,
-    CASE WHEN coalesce(status <> 'ok' OR len(beta_season) = 2 * fourier_order, false)
+    CASE WHEN coalesce(status <> 'ok' OR (period > 0 AND len(beta_season) = 2 * fourier_order), false)
          THEN NULL ELSE 'season_length' END,
     CASE WHEN coalesce(status <> 'ok' OR (len(regressors) = len(reg_mean)
            AND len(regressors) = len(reg_std) AND len(regressors) = len(beta_reg)), false)
