@@ -104,15 +104,31 @@ class LogBilinear:
         return np.einsum("bcd,cd->bd", self.context[before], self.weighing)
 
     def log_share(self, before: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Log-probability of each target after its context, over all classes."""
-        query, ones = self.predicted(before), np.ones((self.bias.size, 1), np.float32)
-        # no score exceeds this bound; taking off what is above 80 keeps the exponentials finite
-        bound = np.linalg.norm(query, axis=1) * np.linalg.norm(self.output, axis=1).max() + self.bias.max()
-        query = np.column_stack([query, np.ones_like(bound), -np.maximum(bound - 80, 0)])
-        scores = query @ np.column_stack([self.output, self.bias, ones]).T
-        own = scores[np.arange(target.size), target]
-        np.exp(scores, out=scores)
-        return own - np.log(scores.sum(1))
+        """Log-probability of each target after its context, over all classes.
+
+        Contexts repeat, and each is normalised once.
+        """
+        _, one, place = np.unique(before @ CLASSES ** np.arange(CONTEXT), return_index=True, return_inverse=True)
+        queries = np.empty((one.size, DIMENSIONS), np.float32)
+        totals = np.empty(one.size, np.float32)
+        outputs = np.column_stack([self.output, self.bias]).T
+        longest, highest = np.linalg.norm(self.output, axis=1).max(), self.bias.max()
+        for at in range(0, one.size, 2048):
+            rows = slice(at, at + 2048)
+            query = queries[rows] = self.predicted(before[one[rows]])
+            scores = np.column_stack([query, np.ones(len(query), np.float32)]) @ outputs
+            top = np.float32(0)
+            # no score exceeds this bound, and mostly it is far from where exponentials overflow
+            if np.linalg.norm(query, axis=1).max() * longest + highest > 80:
+                top = scores.max(1)
+                scores -= top[:, None]
+            np.exp(scores, out=scores)
+            totals[rows] = np.log(scores @ np.ones(CLASSES, np.float32)) + top
+        own = self.bias[target] - totals[place]
+        for at in range(0, target.size, 1 << 16):
+            rows = slice(at, at + (1 << 16))
+            own[rows] += np.einsum("bd,bd->b", queries[place[rows]], self.output[target[rows]])
+        return own
 
     def train(self, before: np.ndarray, target: np.ndarray, shares: np.ndarray, seed: int) -> None:
         """One pass of noise-contrastive estimation, adaptive step sizes.
@@ -279,9 +295,7 @@ def _scored(model: LogBilinear, vocabulary: Vocabulary):
                 classes = shard.classes
                 share = (counts + 1) / (vocabulary.class_counts[classes] + vocabulary.class_sizes[classes] + 1)
                 score = np.log(np.where(classes <= END_CLASS, 1.0, share))
-                for at in range(0, classes.size, 2048):
-                    rows = np.arange(at, min(at + 2048, classes.size))
-                    score[rows] += model.log_share(shard.before(rows), classes[rows])
+                score += model.log_share(shard.before(np.arange(classes.size)), classes)
                 n = len(shard.doc_ids)
                 total = lambda values: np.bincount(shard.text, values, n)
                 yield pa.RecordBatch.from_arrays(
