@@ -18,11 +18,11 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from monthcast.llm.text import binary_column, kept_in_process, text_chunks
+from monthcast.llm.text import binary_column, give_back_memory, kept_in_process, text_chunks
 
 END = "</w>"
 #: Encoded words that a worker keeps for later texts.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 200_000
 
 _BLANK = re.compile("[\t-\r \x85\xa0  -     　]+")
 _ODD_BLANK = re.compile("[\x1c-\x1f]")
@@ -151,11 +151,15 @@ class WordEncoder:
         """Ids of each text as little-endian 32-bit numbers."""
         chunked = [(_BLANK.split(t) if _ODD_BLANK.search(t) else t.split()) for t in texts]
         if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-            self.joins.clear()
+            self.forget()
         self._encode_chunks(list(set().union(*chunked) - self.known.keys()))
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in chunked]
 
+    def forget(self) -> None:
+        """Drop what earlier texts taught: a worker may stay idle after its task."""
+        self.known.clear()
+        self.joins.clear()
+
     def decode(self, ids: bytes) -> str:
         """The tokens of the ids, joined by spaces."""
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -185,6 +189,8 @@ def encode_and_decode(documents: DataFrame, tokenizer_file: str, decoded: bool =
                 if decoded:
                     new.append(pa.array([encoder.decode(x) for x in ids], pa.string()))
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *new], names=[*kept, *added])
+        encoder.forget()
+        give_back_memory()
 
     source = documents.select(*{*kept, "text"})
     schema = documents.select(*kept).schema.add("token_ids", "binary")

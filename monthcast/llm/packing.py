@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from monthcast.llm.bpe import END, WordEncoder
 from monthcast.llm.scratch import stored
-from monthcast.llm.text import binary_column, kept_in_process, text_chunks
+from monthcast.llm.text import binary_column, give_back_memory, kept_in_process, text_chunks
 
 CAPACITY = 4096
 END_ID = 1
@@ -259,6 +259,8 @@ def _pieces(documents: DataFrame, tokenizer_file: str, capacity: int) -> DataFra
                     ],
                     names=names,
                 )
+        encoder.forget()
+        give_back_memory()
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long, token_ids binary, part int, nth long"

@@ -60,7 +60,7 @@ def kept_in_process(name: str, build: Callable[[], object]) -> object:
     return getattr(store, name)
 
 
-def _give_back_memory() -> None:
+def give_back_memory() -> None:
     """Return freed memory to the system: workers outlive their tasks."""
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
@@ -93,7 +93,7 @@ def text_chunks(
         own = offsets[first : last + 1]
         yield slice(first, last), own - own[0], data[own[0] : own[-1]]
         first = last
-        _give_back_memory()
+        give_back_memory()
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
