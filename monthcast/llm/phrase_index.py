@@ -24,6 +24,8 @@ WINDOW = 10
 BLOCK_BYTES = 4 << 20
 #: Bytes of test text that are sent to the tasks at a time.
 QUERY_BYTES = 2 << 20
+#: Places that are tried at once, or those of a single phrase if it has more.
+CANDIDATES = 1 << 17
 
 INDEX_SCHEMA = (
     "block long, doc_ids array<long>, first array<int>, words binary, lists binary, positions binary"
@@ -109,22 +111,29 @@ def _occurrences(phrases: _Phrases, words, lists, positions, slop: int) -> tuple
     order = np.argsort(frequency, axis=1, kind="stable")
     rarest = np.take_along_axis(frequency, order[:, :1], 1)[:, 0]
     rarest = np.where(phrases.lengths > 0, rarest, 0)
-    # every position of the rarest word, shifted to the phrase's start
-    phrase = np.repeat(np.arange(rarest.size), rarest)
-    nth = np.arange(phrase.size) - np.repeat(np.cumsum(rarest) - rarest, rarest)
-    term = at[phrases.places[phrase, order[phrase, 0]]]
-    start = positions[lists[term] + nth] - order[phrase, 0]
     keys = np.repeat(np.arange(words.size, dtype=np.int64), np.diff(lists)) << 32 | positions
-    for k in range(1, width):
-        live = k < phrases.lengths[phrase]
-        word = order[phrase, k]
-        term = at[phrases.places[phrase, word]]
-        wanted = (term.astype(np.int64) << 32) + np.maximum(start + word - slop, 0)
-        found = keys[np.minimum(np.searchsorted(keys, wanted), keys.size - 1)]
-        fits = (found >= wanted) & (found <= (term.astype(np.int64) << 32) + start + word + slop)
-        fits &= known[phrases.places[phrase, word]]
-        keep = ~live | fits
-        phrase, start = phrase[keep], start[keep]
+    matches = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    until = np.cumsum(rarest)
+    cuts = np.searchsorted(until, np.arange(0, until[-1] if until.size else 0, CANDIDATES), side="right")
+    for low, high in zip(cuts, np.append(cuts[1:], rarest.size)):
+        # every position of the rarest word, shifted to the phrase's start
+        own = rarest[low:high]
+        phrase = np.repeat(np.arange(low, high), own)
+        nth = np.arange(phrase.size) - np.repeat(np.cumsum(own) - own, own)
+        term = at[phrases.places[phrase, order[phrase, 0]]]
+        start = positions[lists[term] + nth] - order[phrase, 0]
+        for k in range(1, width):
+            live = k < phrases.lengths[phrase]
+            word = order[phrase, k]
+            term = at[phrases.places[phrase, word]]
+            wanted = (term.astype(np.int64) << 32) + np.maximum(start + word - slop, 0)
+            found = keys[np.minimum(np.searchsorted(keys, wanted), keys.size - 1)]
+            fits = (found >= wanted) & (found <= (term.astype(np.int64) << 32) + start + word + slop)
+            fits &= known[phrases.places[phrase, word]]
+            keep = ~live | fits
+            phrase, start = phrase[keep], start[keep]
+        matches.append((phrase, start))
+    phrase, start = (np.concatenate(side) for side in zip(*matches))
     return phrase, start
 
 
