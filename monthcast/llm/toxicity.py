@@ -19,6 +19,8 @@ from monthcast.llm.text import ALPHANUMERIC, LOWER, mixed, text_chunks
 
 ORDERS = (4, 5)
 BUCKET_BITS = 18
+#: Text whose n-grams are listed at once; about a hundred bytes for each of its bytes.
+NGRAM_BYTES = 1 << 18
 MAX_LABELLED = 10_000
 MAX_FEATURES = 4_096
 THRESHOLD = 0.7
@@ -64,7 +66,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, size), np.int64)
     for batch in batches:
         toxic = np.asarray(batch.column(1).to_pylist(), np.int64)
-        for rows, offsets, data in text_chunks(batch.column(0)):
+        for rows, offsets, data in text_chunks(batch.column(0), NGRAM_BYTES):
             text, bucket = _ngrams(offsets, data, np.ones(size, bool))
             label = toxic[rows][text]
             for kind in (0, 1):
@@ -83,7 +85,7 @@ def _active(chosen: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = batch.column(1)
-            for rows, offsets, data in text_chunks(batch.column(0)):
+            for rows, offsets, data in text_chunks(batch.column(0), NGRAM_BYTES):
                 text, bucket = _ngrams(offsets, data, used)
                 bounds = np.searchsorted(text, np.arange(offsets.size)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -169,7 +171,7 @@ def fit_toxicity(
 
 def _scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     scores = np.zeros(len(texts))
-    for rows, offsets, data in text_chunks(texts):
+    for rows, offsets, data in text_chunks(texts, NGRAM_BYTES):
         text, bucket = _ngrams(offsets, data, model.weights != 0)
         margin = np.bincount(text, model.weights[bucket], offsets.size - 1) + model.intercept
         scores[rows] = 1 / (1 + np.exp(-np.clip(margin, -40, 40)))
