@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from monthcast.operators import ingest as ops
+from monthcast.operators import profiles
 from monthcast.sources.csv import csv_text_records, with_csv_header
 from monthcast.sources.landed import read_landed_files, read_order_exports, read_order_lines
 from monthcast.sources.tables import read_current, publish_version, replace_table, table_path
@@ -161,3 +162,27 @@ def upsert_order_facts(spark: SparkSession, folder: str) -> DataFrame:
 def profile_order_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Column profile of the clean fact table."""
     return ops.profile_table(ops.clean_orders(*_inputs(spark, folder)))
+
+
+def profile_landings_to_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of the clean fact table as it stood after each month of landings.
+
+    Every month's own profile is stored. A run reads only the records landed
+    since the start of the last stored month, which may have been unfinished
+    when it was stored, and merges the stored profiles into running ones.
+    """
+    lines, files = _inputs(spark, folder)
+    target = table_path(spark, folder, "landing_profiles")
+    stored = read_current(spark, target, profiles.PROFILE_SCHEMA)
+    last = None if stored is None else stored.agg(F.max("landing_month")).first()[0]
+    if last is not None:
+        lines = lines.where(F.col("loaded_at") >= F.lit(last).cast("timestamp_ntz"))
+    fresh = profiles.landing_profiles(
+        ops.clean_orders(lines, files), "loaded_at", ("sales", "quantity", "discount", "profit")
+    )
+    if last is not None:
+        fresh = stored.where(F.col("landing_month") < F.lit(last)).unionByName(fresh)
+    result = publish_version(fresh, target)
+    if not result.ok:
+        raise LoadCountMismatch(f"landing profiles wrote {result.actual} of {result.expected} rows")
+    return profiles.profiles_to_date(read_current(spark, target, profiles.PROFILE_SCHEMA))

@@ -155,7 +155,7 @@ def standardize_regressors(spark: SparkSession, folder: str) -> DataFrame:
     return fitting.standardize_regressors(_sub_category_features(spark, folder), ["sub_category"])
 
 
-def _identified(fits: DataFrame, keys: Sequence[str], level: str) -> DataFrame:
+def identified(fits: DataFrame, keys: Sequence[str], level: str) -> DataFrame:
     """Give fitted rows the series columns of the model table."""
     value = F.col(keys[0]).cast("string") if keys else F.lit(None).cast("string")
     return fits.select(
@@ -163,12 +163,12 @@ def _identified(fits: DataFrame, keys: Sequence[str], level: str) -> DataFrame:
     )
 
 
-def _stamp(fits: DataFrame) -> DataFrame:
+def stamped(fits: DataFrame) -> DataFrame:
     """Give fitted rows a fit time and a model id."""
     fitted_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    stamped = fits.withColumn("fitted_at", F.lit(fitted_at).cast("timestamp_ntz"))
+    dated = fits.withColumn("fitted_at", F.lit(fitted_at).cast("timestamp_ntz"))
     model_id = F.abs(F.xxhash64("series_level", "series_value", "fitted_at"))
-    return stamped.withColumn("model_id", model_id)
+    return dated.withColumn("model_id", model_id)
 
 
 def _save_models(spark: SparkSession, folder: str, fits: DataFrame, keys: Sequence[str],
@@ -178,10 +178,10 @@ def _save_models(spark: SparkSession, folder: str, fits: DataFrame, keys: Sequen
     Returns the stored rows, so the fit runs once and later steps score the
     stored coefficients.
     """
-    return save_models(_stamp(_identified(fits, keys, level)), table_path(spark, folder, "models"))
+    return save_models(stamped(identified(fits, keys, level)), table_path(spark, folder, "models"))
 
 
-def _labelled_months(spark: SparkSession, folder: str, series: DataFrame, keys: Sequence[str]) -> DataFrame:
+def labelled_months(spark: SparkSession, folder: str, series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Months of every series as warm-up, train or test, with calendar parts.
 
     Stored as a table: fit, scoring and report all read it, so the facts are
@@ -190,10 +190,10 @@ def _labelled_months(spark: SparkSession, folder: str, series: DataFrame, keys:
     pos = sops.positions(series.select(*keys, "ds", "y"), keys)
     label = F.when(F.col("n_fwd") <= 12, F.lit("warmup")).otherwise(sops.split_label(F.col("n_back"), HORIZON))
     labelled = sops.with_calendar(pos).select(*keys, "ds", "y", "year", "month", "quarter", label.alias("split"))
-    return _staged(spark, folder, labelled, "labelled")
+    return staged(spark, folder, labelled, "labelled")
 
 
-def _staged(spark: SparkSession, folder: str, rows: DataFrame, name: str) -> DataFrame:
+def staged(spark: SparkSession, folder: str, rows: DataFrame, name: str) -> DataFrame:
     """Write rows that a job reads several times to a folder of their own."""
     stage = table_path(spark, folder, f"stages/{name}-{uuid.uuid4().hex}")
     rows.write.parquet(stage)
@@ -227,7 +227,7 @@ def evaluate(series: DataFrame, keys: Sequence[str], level: str, spark: SparkSes
         raise ValueError("evaluate takes at most one series key column")
     sid = "series_value"
     ident = F.col(keys[0]).cast("string") if keys else F.lit(None).cast("string")
-    labelled = _labelled_months(spark, folder, series.select(ident.alias(sid), "ds", "y"), [sid])
+    labelled = labelled_months(spark, folder, series.select(ident.alias(sid), "ds", "y"), [sid])
     split = labelled.where(F.col("split") != "warmup")
     is_train = F.col("split") == "train"
     spans = split.groupBy(sid).agg(
@@ -292,11 +292,11 @@ def train_and_evaluate_by_customer(spark: SparkSession, folder: str) -> DataFram
 def refit_and_publish_by_sub_category(spark: SparkSession, folder: str) -> DataFrame:
     """Fit fresh sub-category models and publish each series' report."""
     months = series_jobs.monthly_sales_by_sub_category(spark, folder).drop("n_lines")
-    labelled = _labelled_months(spark, folder, months, ["sub_category"])
+    labelled = labelled_months(spark, folder, months, ["sub_category"])
     fits = fitting.fit_models(labelled.where(F.col("split") != "warmup"), ["sub_category"])
     stored = _save_models(spark, folder, fits, ["sub_category"], "sub_category")
     forecast = mops.prediction_intervals(stored, PUBLISH_PERIODS)
-    actuals = _identified(labelled.select("sub_category", "ds", "y"), ["sub_category"], "sub_category")
+    actuals = identified(labelled.select("sub_category", "ds", "y"), ["sub_category"], "sub_category")
     report = mops.publish(forecast, actuals).drop("series_level").withColumnRenamed(
         "series_value", "sub_category"
     )
@@ -313,8 +313,8 @@ def run_forecast_cycle(spark: SparkSession, folder: str) -> DataFrame:
     keeps its actual months without a forecast.
     """
     actuals = mops.level_actuals(upsert_order_facts(spark, folder), _stored_levels())
-    labelled = _labelled_months(spark, folder, actuals.withColumnRenamed("key", "series_value"), SERIES)
-    stored = save_models(_stamp(fitting.fit_models(labelled, SERIES)), table_path(spark, folder, "models"))
+    labelled = labelled_months(spark, folder, actuals.withColumnRenamed("key", "series_value"), SERIES)
+    stored = save_models(stamped(fitting.fit_models(labelled, SERIES)), table_path(spark, folder, "models"))
     scored = mops.score(mops.future_frame(stored, HORIZON))
     known = labelled.select("series_level", F.col("series_value").alias("key"), "ds", "y")
     metrics = mops.holdout_metrics(stored, scored, known, HORIZON)
@@ -350,7 +350,7 @@ def backtest_by_sub_category(
     counted = runs.withColumns(
         {f"n_{part}": F.count_if(F.col("split") == part).over(run).cast("int") for part in ("train", "test")}
     )
-    counted = _staged(spark, folder, counted.where(F.col("n_test") > 0), "backtest")
+    counted = staged(spark, folder, counted.where(F.col("n_test") > 0), "backtest")
     fits = fitting.fit_models(counted.select(*keys, "ds", "y", *fitting.REGRESSORS, "split"), keys)
     scored = mops.score(mops.future_frame(fits, HORIZON, keys)).where("is_future").select(
         *[F.col(k).alias(f"_{k}") for k in keys], F.col("ds").alias("_ds"), "yhat"

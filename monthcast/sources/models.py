@@ -5,15 +5,17 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from monthcast.operators.models import MODEL_COLUMNS, MODEL_SCHEMA
 from monthcast.sources.tables import publish_version, read_current
 
 
-def save_models(models: DataFrame, path: str) -> DataFrame:
+def save_models(models: DataFrame, path: str, ended: DataFrame | None = None) -> DataFrame:
     """Put fitted models in the model table at ``path``, one row per series.
 
-    A series' earlier model is replaced; other series keep theirs. Returns
+    A series' earlier model is replaced; other series keep theirs, but those
+    in ``ended`` (``series_level, series_value``) lose it. Returns
     the stored rows of the series in ``models``, which stay readable when
     later runs replace them. The fit runs once, for the write.
     """
@@ -24,10 +26,13 @@ def save_models(models: DataFrame, path: str) -> DataFrame:
     earlier = read_current(spark, path, MODEL_SCHEMA)
     table = fitted
     if earlier is not None:
-        same = earlier["series_level"].eqNullSafe(fitted["series_level"]) & earlier["series_value"].eqNullSafe(
-            fitted["series_value"]
-        )
-        table = earlier.join(fitted, same, "left_anti").unionByName(fitted)
+        series = ("series_level", "series_value")
+        left_out = fitted.select(*series)
+        if ended is not None:
+            left_out = left_out.union(ended.select(*series))
+        left_out = left_out.toDF("_level", "_value")
+        same = F.col("series_level").eqNullSafe(F.col("_level")) & F.col("series_value").eqNullSafe(F.col("_value"))
+        table = earlier.join(left_out, same, "left_anti").unionByName(fitted)
     publish_version(table, path)
     return fitted
 
