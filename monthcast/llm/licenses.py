@@ -3,8 +3,8 @@
 All rolling pairs of words are joined with the places where the templates
 have them. A template that stands in a text votes for one diagonal, the
 difference between the two places; votes on neighbouring diagonals are merged,
-so a word more or less doesn't hide a notice. Spans are checked by the share
-of the template that they cover.
+so a word more or less doesn't hide a notice. A span counts by the share of the
+template's word pairs that stand in it in the template's order.
 """
 
 from __future__ import annotations
@@ -39,8 +39,10 @@ NOTICES = {
 
 #: Share of a notice's word pairs that a span must hold.
 COVERED = 0.7
-#: Diagonals further apart than this are different places.
+#: Diagonals that one span may reach over: words put in or left out between
+#: its ends. Short notices may have fewer, one for every ``PAIRS_FOR_DRIFT``.
 DRIFT = 3
+PAIRS_FOR_DRIFT = 5
 
 #: Everything that is no letter or digit; A-Z are lowered later.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -66,13 +68,26 @@ def _templates(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def _pairs_in_order(found: Column) -> Column:
+    """How many (place, at) can be read in rising order of both."""
+    by_place = F.array_sort(F.transform(found, lambda m: F.struct(m["place"], (-m["at"]).alias("before"))))
+
+    # the least end of a chain of each length so far
+    def extended(ends: Column, match: Column) -> Column:
+        at = -match["before"]
+        shorter = F.filter(ends, lambda end: end < at)
+        return F.concat(shorter, F.array(at), F.slice(ends, F.size(shorter) + 2, F.size(ends)))
+
+    return F.aggregate(by_place, F.array().cast("array<int>"), extended, F.size)
+
+
 def license_spans(documents: DataFrame) -> DataFrame:
     """Places of licence phrases and notices, one row each.
 
     ``documents`` needs ``doc_id`` and ``text``. Returns ``doc_id``,
     ``label``, ``exact`` (a phrase of ``PHRASES``, complete), ``start`` (its
     first word, counted from 0) and ``covered`` (share of the template's word
-    pairs found). Rows that share a doc_id count as one document.
+    pairs found in order). Rows that share a doc_id count as one document.
     """
     words = documents.select("doc_id", words_of(F.col("text")).alias("words"))
     pairs = F.zip_with("words", F.expr("slice(words, 2, size(words))"), lambda a, b: F.concat_ws(" ", a, b))
@@ -81,22 +96,28 @@ def license_spans(documents: DataFrame) -> DataFrame:
     hits = pairs.join(F.broadcast(_templates(documents.sparkSession)), F.lower("written") == F.col("pair")).where(
         F.translate("written", _CAPITALS, _CAPITALS.lower()) == F.col("pair")
     )
-    template = ["doc_id", "template", "label", "exact", "pairs"]
-    diagonals = hits.groupBy(*template, (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.collect_set("place").alias("places")
+    drift = F.when(F.col("exact"), 0).otherwise(F.least(F.lit(DRIFT), F.floor(F.col("pairs") / PAIRS_FOR_DRIFT)))
+    diagonals = hits.groupBy(
+        "doc_id", "template", "label", "exact", "pairs", (F.col("at") - F.col("place")).alias("start")
+    ).agg(F.collect_set(F.struct("place", "at")).alias("found"))
+    by_start = Window.partitionBy("doc_id", "template").orderBy("start")
+    near = F.flatten(F.collect_list("found").over(by_start.rangeBetween(0, DRIFT)))
+    least = F.when(F.col("exact"), 1.0).otherwise(COVERED)
+    spans = (
+        diagonals.withColumn("near", near)
+        .withColumn("drift", drift)
+        .withColumn("near", F.filter("near", lambda m: m["at"] - m["place"] - F.col("start") <= F.col("drift")))
+        .where(F.size("near") >= least * F.col("pairs"))
+        .withColumn("covered", _pairs_in_order(F.col("near")) / F.col("pairs"))
+        .where(F.col("covered") >= least)
     )
-    in_order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
-    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal", 1).over(in_order) > DRIFT)
-    merged = (
-        diagonals.where(~F.col("exact") | (F.size("places") == F.col("pairs")))
-        .withColumn("first", F.coalesce(apart, F.lit(True)).cast("int"))
-        .withColumn("span", F.sum("first").over(in_order))
-        .groupBy(*template, "span")
-        .agg(F.min("diagonal").alias("start"), F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
+    # one notice is found from several diagonals; the best of them stands for it
+    best = F.max(F.struct("covered", (-F.col("start")).alias("before"))).over(by_start.rangeBetween(-DRIFT, DRIFT))
+    return (
+        spans.withColumn("best_start", -best["before"])
+        .where((F.col("drift") == 0) | (F.col("best_start") == F.col("start")))
+        .select("doc_id", "label", "exact", "start", "covered")
     )
-    return merged.select(
-        "doc_id", "label", "exact", "start", (F.size("places") / F.col("pairs")).alias("covered")
-    ).where(F.col("exact") | (F.col("covered") >= COVERED))
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:

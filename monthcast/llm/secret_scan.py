@@ -9,7 +9,9 @@ add little; random keys can't be compressed.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -76,6 +78,10 @@ def secret_spans(text: str, novelty: NoveltyMeter, least: float = NOVELTY) -> li
         found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     spans = [(kind, a, b, novelty(text, a, b)) for kind, a, b in found]
+    # the furthest end of all spans up to each start tells whether one reaches into a candidate
+    by_start = sorted((a, b) for _, a, b in found)
+    starts = [a for a, _ in by_start]
+    furthest = [0, *accumulate((b for _, b in by_start), max)]
     reached = -1
     for word in _SENSITIVE.finditer(text) if any(stem in lower for stem in _STEMS) else ():
         # starts are looked for within reach only, but a candidate goes on to its real end
@@ -84,7 +90,7 @@ def secret_spans(text: str, novelty: NoveltyMeter, least: float = NOVELTY) -> li
             a, b = m.span()
             reached = b
             mixed = re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
-            if mixed and not any(a < y and x < b for _, x, y in found):
+            if mixed and furthest[bisect_left(starts, b)] <= a:
                 value = novelty(text, a, b)
                 if value >= least:
                     spans.append(("novel", a, b, value))
