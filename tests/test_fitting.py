@@ -134,6 +134,23 @@ def test_fit_models_in_spark_handles_odd_series(spark):
     assert repeat["shaped"]["m"] == out["shaped"]["m"]
 
 
+def test_series_fitted_together_match_fits_of_their_own():
+    ds, y = model_shaped_series(60)
+    noise = np.random.default_rng(5)
+    for n in (2, 9, 36, 60):  # fewer months than coefficients, and more
+        d = np.tile(fitting._days(ds[:n]), (5, 1))
+        values = y[:n] * (1 + 0.2 * noise.standard_normal((5, n)))
+        values[3, 1] = np.nan
+        regs = np.tile(calendar_frame(ds[:n], y[:n])[list(fitting.REGRESSORS)].to_numpy(float), (5, 1, 1))
+        together = fitting._fit_stack(d, values, regs, FitConfig())
+        assert [row["status"] for row in together] == ["ok", "ok", "ok", "too_short", "ok"]
+        for row, own in zip(together, values):
+            alone = fit_one(calendar_frame(ds[:n], own), FitConfig())
+            assert row["status"] == alone["status"] and row["n_train"] == n
+            if row["status"] == "ok":
+                np.testing.assert_allclose(predict(row, ds[:n]), predict(alone, ds[:n]), rtol=1e-9)
+
+
 def test_spark_scoring_reproduces_numpy_fit(spark):
     ds, y = model_shaped_series()
     row = fit_one(calendar_frame(ds, y), FitConfig())

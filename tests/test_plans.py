@@ -59,5 +59,5 @@ def test_fit_groups_are_spread_by_an_explicit_count(spark):
         {"year": F.year("ds"), "month": F.month("ds"), "quarter": F.quarter("ds")}
     )
     plan = fit_models(df, ["key"])._jdf.queryExecution().sparkPlan().toString()
-    assert "FlatMapGroupsInPandas" in plan
+    assert "MapInArrow" in plan and "FlatMapGroups" not in plan  # many series for each call
     assert "REPARTITION_BY_NUM" in plan
