@@ -5,7 +5,8 @@ their occurrence number so that repeats count. A sketch draws the two k-mers
 of least hash and keeps them in text order; texts that share most of their
 k-mers in the same order share most sketches. Texts that meet in a sketch
 are aligned, and links that hold are joined into classes. Where many texts
-share a template and so their sketches, those with rare k-mers in common meet.
+share a template and so their sketches, those with rare k-mers in common meet,
+and at last all that share a common one and are in no class together.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from monthcast.llm.text import NOT_BLANK, binary_column, mixed, split_words, tex
 K = 5
 SKETCHES = 16
 SIMILARITY = 0.8
-#: Up to so many texts that meet are all compared with each other.
+#: Up to so many texts that meet are all compared with each other at once.
 CROWD = 16
 
 _STEP = np.uint64(0x9FB21C651E98DF25)
@@ -202,15 +203,15 @@ def _all_pairs(meetings: DataFrame) -> DataFrame:
     return pairs.select(F.col("id").alias("hub"), "other")
 
 
-def _by_rare_kmers(texts: DataFrame, k: int, least: float) -> DataFrame:
-    """Pairs (hub, other) of texts that share one of their rarest k-mers.
+def _rarest_kmers(texts: DataFrame, k: int, least: float) -> DataFrame:
+    """The rarest k-mers of each text, one of which any two similar texts share.
 
     Two texts of similarity ``least`` each lack at most a share of
     1 - ``least`` of their k-mers in the other. So with all k-mers in one
     order, rare ones first, the first that they share comes within that share
-    and one more in both. Texts that meet in a rare k-mer are all compared.
-    Those that share only common ones differ in the rest; the shortest of
-    them has the least of that, so it is closest to all and is their hub.
+    and one more in both. Returns ``id``, ``size`` (the text's k-mers),
+    ``left`` (those from this one on in the order), ``n`` (the k-mer's texts)
+    and ``key``.
     """
     kmers = stored(texts.select("id", "words").mapInArrow(_listed_kmers(k), "id long, key long, size long"), "kmers")
     counts = stored(kmers.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "kmer-counts")
@@ -221,17 +222,56 @@ def _by_rare_kmers(texts: DataFrame, k: int, least: float) -> DataFrame:
         kmers.join(counts, "key")
         .groupBy("id", "size")
         .agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("ranked"))
-        .select("id", "size", F.explode(F.slice("ranked", 1, F.greatest(first, F.lit(0)).cast("int"))).alias("kmer"))
-        .select("id", "size", "kmer.*")
+        .select(
+            "id", "size", alone.alias("alone"),
+            F.posexplode(F.slice("ranked", 1, F.greatest(first, F.lit(0)).cast("int"))).alias("place", "kmer"),
+        )
+        .select("id", "size", (F.col("size") - F.col("alone") - F.col("place")).alias("left"), "kmer.*")
     )
-    rarest = stored(rarest, "rare-kmers")
+    return stored(rarest, "rare-kmers")
+
+
+def _by_rare_kmers(rarest: DataFrame) -> DataFrame:
+    """Pairs (hub, other) of texts that share one of their rarest k-mers.
+
+    Texts that meet in a rare k-mer are all compared. Those that share only
+    common ones differ in the rest; the shortest of them has the least of
+    that, so it is closest to all and is their hub.
+    """
     common = rarest.where(F.col("n") > CROWD)
     hubs = stored(common.groupBy("key").agg(F.min_by("id", F.struct("size", "id")).alias("hub")), "kmer-hubs")
     by_hub = common.join(hubs, "key").where("id <> hub").select("hub", F.col("id").alias("other"))
     return _all_pairs(rarest.where(F.col("n") <= CROWD).select("key", "id")).union(by_hub)
 
 
-def _candidates(texts: DataFrame, n_sketches: int, k: int, least: float) -> DataFrame:
+def _still_apart(rarest: DataFrame, links: DataFrame, least: float) -> DataFrame:
+    """Pairs of texts that share a common k-mer but no class so far.
+
+    In each crowd, the texts outside its largest class are paired with all
+    texts of other classes that can be similar if this k-mer is the first
+    that they share: at most the k-mers from it on are common to both. Texts
+    of one class need no further link, so no class is missed.
+    """
+    common = rarest.where(F.col("n") > CROWD).select("key", "id", "size", "left")
+    classes = components(links)
+    common = common.join(classes, F.col("id") == F.col("node"), "left")
+    common = common.withColumn("class", F.coalesce("component", "id")).drop("node", "component")
+    common = stored(common, "crowds")
+    sizes = common.groupBy("key", "class").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("key").agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("n"))
+    split = stored(largest.where("n > 1").select("key", "largest"), "split-crowds")
+    outside = common.join(split, "key").where(F.col("class") != F.col("largest")).select(
+        "key", "largest", *[F.col(c).alias(f"hub_{c}") for c in ("id", "size", "left", "class")]
+    )
+    most = F.least("left", "hub_left")
+    fits = most * (1 + least) >= least * (F.col("size") + F.col("hub_size")) - 1e-6
+    # two texts outside the largest class meet twice, from either side
+    once = (F.col("class") == F.col("largest")) | (F.col("hub_id") < F.col("id"))
+    pairs = outside.join(common, "key").where((F.col("class") != F.col("hub_class")) & fits & once)
+    return pairs.select(F.least("hub_id", "id").alias("hub"), F.greatest("hub_id", "id").alias("other")).distinct()
+
+
+def _candidates(texts: DataFrame, n_sketches: int, k: int, least: float) -> tuple[DataFrame, DataFrame]:
     """Pairs (hub, other) that meet in a sketch, linear in the texts.
 
     Up to ``CROWD`` texts in a bucket are all paired. In a larger one, every
@@ -241,6 +281,9 @@ def _candidates(texts: DataFrame, n_sketches: int, k: int, least: float) -> Data
     template, its hub may be a stranger. So texts of large buckets also meet
     by their rare k-mers, and are sorted by several sketches in a row and
     paired with their neighbours, which agree in the most sketches.
+
+    Also returns the rarest k-mers of the texts in large buckets, by which
+    :func:`_still_apart` finds the pairs that this misses.
     """
     texts = texts.where(F.size("sketches") > 0)
     keys = texts.select("id", F.explode("sketches").alias("key"))
@@ -263,10 +306,11 @@ def _candidates(texts: DataFrame, n_sketches: int, k: int, least: float) -> Data
     in_a_row = crowded.select("id", F.explode(F.array(*runs)).alias("run")).select("run.*", "id")
     in_a_row = in_a_row.repartitionByRange(*order).sortWithinPartitions(*order).select("k0", "k1", "id")
     in_a_row = in_a_row.mapInArrow(_neighbours, "hub long, other long")
-    pairs = together.union(by_hub).union(in_a_row).union(_by_rare_kmers(crowded, k, least))
+    rarest = _rarest_kmers(crowded, k, least)
+    pairs = together.union(by_hub).union(in_a_row).union(_by_rare_kmers(rarest))
     # a pair may be found from both of its sides
     one_way = pairs.groupBy(F.least("hub", "other"), F.greatest("hub", "other"))
-    return one_way.agg(F.min(F.struct("hub", "other")).alias("pair")).select("pair.*")
+    return one_way.agg(F.min(F.struct("hub", "other")).alias("pair")).select("pair.*"), rarest
 
 
 def near_duplicate_classes(
@@ -296,13 +340,20 @@ def near_duplicate_classes(
     equal = stored(texts.where("digest is not null").groupBy("digest").agg(F.min("id").alias("least")), "distinct")
     equal = stored(texts.select("id", "digest").join(equal, "digest").select("id", "least").distinct(), "equal")
     heads = texts.join(equal.where("id = least").select("id"), "id", "left_semi")
-    pairs = _candidates(heads.select("id", "words", "sketches"), n_sketches, k, least_similarity)
-    pairs = (
-        pairs.join(texts.select(F.col("id").alias("hub"), F.col("words").alias("hub_words")), "hub")
-        .join(texts.select(F.col("id").alias("other"), F.col("words").alias("other_words")), "other")
-        .select("hub", "other", "hub_words", "other_words")
-    )
-    links = stored(pairs.mapInArrow(_verified(k, least_similarity), "u long, v long"), "similar")
+    pairs, rarest = _candidates(heads.select("id", "words", "sketches"), n_sketches, k, least_similarity)
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        pairs = (
+            pairs.join(texts.select(F.col("id").alias("hub"), F.col("words").alias("hub_words")), "hub")
+            .join(texts.select(F.col("id").alias("other"), F.col("words").alias("other_words")), "other")
+            .select("hub", "other", "hub_words", "other_words")
+        )
+        return stored(pairs.mapInArrow(_verified(k, least_similarity), "u long, v long"), "similar")
+
+    links = similar(pairs)
+    if not rarest.where(F.col("n") > CROWD).isEmpty():
+        # a pair compared before was not similar, and isn't now
+        links = links.union(similar(_still_apart(rarest, links, least_similarity)))
     classes = components(links.union(equal.select("id", "least")))
     degree = links.union(links.select("v", "u")).groupBy(F.col("u").alias("id")).agg(F.count("*").alias("n_links"))
     return (
