@@ -87,6 +87,20 @@ def test_objective_never_increases():
     assert all(b <= a + 1e-9 * abs(a) for a, b in zip(trace, trace[1:]))
 
 
+def test_evenly_shrinking_steps_are_taken_together():
+    ds = month_starts(dt.date(2015, 1, 1), 44)
+    trace = []
+    for seed in (0, 15, 18):  # erratic sales, made up for the test
+        y = np.random.default_rng(seed).gamma(0.7, 100.0, len(ds))
+        frame = calendar_frame(ds, y)
+        d = fitting._days(ds)
+        t = (d - d[0]) / (d[-1] - d[0])
+        regs = frame[list(fitting.REGRESSORS)].to_numpy(float)
+        B = np.hstack([fitting.fourier_matrix(d, 365.25, 10), (regs - regs.mean(0)) / regs.std(0, ddof=1)])
+        fitting.map_estimate(y / y.max(), fitting.trend_matrix(t, fitting.changepoint_positions(t)), B, FitConfig(), trace)
+    assert len(trace) < 130
+
+
 def test_row_order_and_scale_do_not_matter():
     ds, y = model_shaped_series()
     frame = calendar_frame(ds, y)
