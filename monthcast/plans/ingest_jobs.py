@@ -21,6 +21,10 @@ from monthcast.sources.tables import read_current, publish_version, replace_tabl
 
 log = logging.getLogger(__name__)
 
+#: Tasks that sort whole rows, for each one that reads them: rows take about ten
+#: times the room in memory that they take in a stored table.
+SORTS_PER_SCAN = 4
+
 
 class LoadCountMismatch(RuntimeError):
     """The written table does not hold the rows the job produced."""
@@ -153,7 +157,11 @@ def upsert_order_facts(spark: SparkSession, folder: str) -> DataFrame:
     current = read_current(spark, target, landed.schema)
     if current is None:
         current = spark.createDataFrame([], landed.schema)
-    result = publish_version(ops.merge_versions(current, landed), target)
+    n_tasks = max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        SORTS_PER_SCAN * (lines.rdd.getNumPartitions() + current.rdd.getNumPartitions()),
+    )
+    result = publish_version(ops.merge_versions(current, landed, n_tasks), target)
     if not result.ok:
         raise LoadCountMismatch(f"current versions wrote {result.actual} of {result.expected} rows")
     return ops.facts_of(read_current(spark, target))

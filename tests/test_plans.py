@@ -47,6 +47,16 @@ def test_upsert_keeps_one_record_per_key_before_the_shuffle(spark, sf_small):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_merge_sorts_whole_rows_only_after_dealing_them_out(spark, sf_small):
+    from monthcast.operators.ingest import landed_versions, merge_versions
+    from monthcast.sources.landed import read_landed_files, read_order_lines
+
+    landed = landed_versions(read_order_lines(spark, sf_small), read_landed_files(spark, sf_small))
+    plan = plan_text(merge_versions(landed.where("false"), landed, 12))
+    above, below = plan.split("Exchange hashpartitioning(row_id")
+    assert "Sort [row_id" in above and "Sort [row_id" not in below
+
+
 def test_fit_groups_are_spread_by_an_explicit_count(spark):
     import datetime as dt
 
