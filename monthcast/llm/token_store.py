@@ -9,9 +9,11 @@ stretch of ids can be read without expanding what comes before.
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from monthcast.llm.bpe import _byte_letters
 from monthcast.llm.text import kept_in_process, text_chunks
 
 SHARD_BYTES = 2 << 20
@@ -35,6 +38,10 @@ _PIECES = re.compile(
     "{0}?[^{1}]+|[{1}]+(?![^{1}])|[{1}]+".format(" ", "\t-\r \x85\xa0  -     　")
 )
 
+#: A word or number, and signs after it: two inputs of the merges. Contractions
+#: and letters that are younger than some Unicode tables are left to the tokenizer.
+_PLAIN = re.compile("( ?(?:[A-Za-zÀ-ÖØ-öø-ɏ]+|[0-9]+))([!-&(-/:-@[-`{-~]*)")
+
 SHARD_SCHEMA = (
     "part int, shard long, doc_ids array<long>, first array<int>, n_tokens array<int>, "
     "first_rule int, rules binary, lengths binary, symbols binary"
@@ -122,17 +129,44 @@ class _Encoder:
         self.first_rule = self.tokenizer.get_vocab_size()
         self.known: dict[str, bytes] = {}
         self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        spec = json.loads(tokenizer_json)
+        cut = spec["pre_tokenizer"] or {}
+        #: Whether plain pieces may go straight to the merges.
+        self.direct = (
+            not spec["normalizer"]
+            and cut.get("type") == "ByteLevel"
+            and cut.get("use_regex", True)
+            and not cut["add_prefix_space"]
+            and not any(re.fullmatch(r" ?\w*[!-/:-@[-`{-~]*", t["content"]) for t in spec["added_tokens"])
+        )
+        self.letters = dict(enumerate(_byte_letters()))
+        self.packed = [i.to_bytes(4, "little") for i in range(self.first_rule)]
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4") for x in found]
 
+    def _merge_plain(self, pieces: list[str]) -> None:
+        """Learn words and numbers, which need no search for where to cut them."""
+        known, packed, merged = self.known, self.packed, self.tokenizer.model.tokenize
+        for piece in pieces:
+            if found := _PLAIN.fullmatch(piece):
+                for part in found.groups():
+                    if part and part not in known:
+                        spelled = part if part.isascii() else part.encode().decode("latin-1")
+                        known[part] = b"".join([packed[t.id] for t in merged(spelled.translate(self.letters))])
+                if found[2]:
+                    known[piece] = known[found[1]] + known[found[2]]
+
     def ids_of(self, pieces: list[str]) -> list[bytes]:
         """Ids of each piece, as little-endian 32-bit numbers."""
         known = self.known
         if len(known) > KEPT_PIECES:
             known.clear()
         new = [p for p in pieces if p not in known]
+        if self.direct:
+            self._merge_plain(new)
+            new = [p for p in new if p not in known]
         # pieces with text go to the tokenizer as lines of few long texts: a
         # line end before text is always an id of its own
         alone = len(self.line_end) != 1
@@ -153,9 +187,8 @@ class _Encoder:
 def _compressed(texts: list[str], encoder: _Encoder) -> dict:
     """One shard: rules, symbols, and each text's first symbol and length."""
     cut = [_PIECES.findall(t) for t in texts]
-    codes: dict[str, int] = {}
-    number = codes.setdefault
-    sequence = np.array([number(p, len(codes)) for pieces in cut for p in pieces], np.int64)
+    codes = {p: i for i, p in enumerate(dict.fromkeys(chain.from_iterable(cut)))}
+    sequence = np.fromiter(map(codes.__getitem__, chain.from_iterable(cut)), np.int64)
     ids = encoder.ids_of(list(codes))
     sizes = np.array([len(x) // 4 for x in ids], np.int64)
     grammar = Grammar(encoder.first_rule)
