@@ -68,6 +68,12 @@ def give_back_memory() -> None:
         trim(0)
 
 
+def forget_other_stages() -> None:
+    """Free what this worker kept for earlier stages, for steps that keep nothing."""
+    _kept()
+    give_back_memory()
+
+
 def text_chunks(
     column: pa.Array, max_bytes: int = CHUNK_BYTES
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
